@@ -71,6 +71,33 @@ STUDY_FIELDS = {
 }
 
 
+CHILD_FIELDS = {
+    "lead": "sponsorCollaboratorsModule.leadSponsor",
+    "collabs": "sponsorCollaboratorsModule.collaborators",
+    "conditions": "conditionsModule.conditions",
+    "interventions": "armsInterventionsModule.interventions",
+    "locations": "contactsLocationsModule.locations",
+}
+DECODED = "_decoded"
+
+
+def decode(pages: DataFrame) -> DataFrame:
+    """Valid landed records with every field the nine staging tables use.
+
+    Decode once and pass the result to every builder when all nine tables
+    are built from the same rows: JSON text is then parsed once, not nine
+    times.
+    """
+    rows = valid_records(pages, {**STUDY_FIELDS, **CHILD_FIELDS})
+    return rows.withColumn(DECODED, F.lit(True))
+
+
+def _records(pages: DataFrame, fields: dict[str, str]) -> DataFrame:
+    if DECODED in pages.columns:
+        return pages
+    return valid_records(pages, fields)
+
+
 def _columns(schema: StructType) -> list[str]:
     return schema.fieldNames()
 
@@ -130,7 +157,7 @@ def decode_summary(pages: DataFrame) -> DataFrame:
 
 def normalize_studies(pages: DataFrame, run_ts: datetime) -> DataFrame:
     """One wide row per distinct ``nct_id``: the first valid landed row wins whole."""
-    rows = valid_records(pages, STUDY_FIELDS)
+    rows = _records(pages, STUDY_FIELDS)
     rows = rows.withColumns(
         {
             "study_key": surrogate_key("nct_id"),
@@ -155,11 +182,7 @@ def sponsor_rows(pages: DataFrame) -> DataFrame:
     Collaborators are read only when the lead has a name; NULL elements and
     empty names give no row.  ``elem_pos`` 0 is the lead.
     """
-    rows = valid_records(
-        pages,
-        {"lead": "sponsorCollaboratorsModule.leadSponsor",
-         "collabs": "sponsorCollaboratorsModule.collaborators"},
-    )
+    rows = _records(pages, {"lead": CHILD_FIELDS["lead"], "collabs": CHILD_FIELDS["collabs"]})
     lead = F.struct(
         F.col("lead.name").alias("name"), F.col("lead.class").alias("class"),
         F.lit("lead").alias("role"),
@@ -206,7 +229,7 @@ def normalize_study_sponsors(pages: DataFrame, run_ts: datetime) -> DataFrame:
 
 def condition_rows(pages: DataFrame) -> DataFrame:
     """Exploded non-empty condition texts, exactly as given."""
-    rows = valid_records(pages, {"conditions": "conditionsModule.conditions"})
+    rows = _records(pages, {"conditions": CHILD_FIELDS["conditions"]})
     return (
         rows.select(*LOAD_ORDER, "nct_id", F.posexplode("conditions").alias("elem_pos", "condition_name"))
         .where(F.col("condition_name") != "")
@@ -239,7 +262,7 @@ def normalize_study_conditions(pages: DataFrame, run_ts: datetime) -> DataFrame:
 
 def intervention_rows(pages: DataFrame) -> DataFrame:
     """Exploded interventions with a non-empty name; the type may be NULL."""
-    rows = valid_records(pages, {"interventions": "armsInterventionsModule.interventions"})
+    rows = _records(pages, {"interventions": CHILD_FIELDS["interventions"]})
     return (
         rows.select(*LOAD_ORDER, "nct_id", F.posexplode("interventions").alias("elem_pos", "i"))
         .where(F.col("i.name") != "")
@@ -276,7 +299,7 @@ def normalize_study_interventions(pages: DataFrame, run_ts: datetime) -> DataFra
 
 def site_rows(pages: DataFrame) -> DataFrame:
     """Exploded locations that name a facility or a city."""
-    rows = valid_records(pages, {"locations": "contactsLocationsModule.locations"})
+    rows = _records(pages, {"locations": CHILD_FIELDS["locations"]})
     return (
         rows.select(*LOAD_ORDER, "nct_id", F.posexplode("locations").alias("elem_pos", "l"))
         .where((F.col("l.facility") != "") | (F.col("l.city") != ""))

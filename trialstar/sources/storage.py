@@ -87,3 +87,16 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's tables under the shared checkpoint folder."""
     return f"{ensure_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
