@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import duckdb_views, spark_rows, sql_rows
 from tests.conftest import data_dir
-from trialstar.jobs import analytics, checks, history, marts, records
+from trialstar.jobs import analytics, checks, history, loads, marts, records
 from trialstar.plans.oracle import load
 
 JOBS = {
@@ -68,6 +68,10 @@ OPTIONAL = {
     "normalize_study_interventions": records.normalize_study_interventions,
     "normalize_sites": records.normalize_sites,
     "normalize_study_sites": records.normalize_study_sites,
+    "build_marts": loads.build_marts,
+    "run_quality_checks": loads.run_quality_checks,
+    "keyed_upsert": loads.keyed_upsert,
+    "append_new_columns": loads.append_new_columns,
 }
 
 

@@ -40,14 +40,26 @@ def latest_delta(delta: DataFrame, key: str, columns: Sequence[str],
     return latest_wins(delta, [key], order, list(columns))
 
 
-def keyed_upsert(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
+def keyed_upsert(target: DataFrame | None, delta: DataFrame,
+                 key: str | Sequence[str]) -> DataFrame:
     """Delta keys replace target rows; other target rows stay; nothing is deleted.
 
+    Keys match null-safely, so a NULL key part is a key like any other.
     Columns the delta adds are appended, NULL in rows kept from the target;
-    columns only the target has stay, NULL in delta rows.  The delta must
-    hold one row per key.  Applying the same delta twice gives the same table.
+    columns only the target has stay, NULL in delta rows; a column both have
+    keeps the target's type.  The delta must hold one row per key.  Applying
+    the same delta twice gives the same table.
     """
     if target is None:
         return delta
-    kept = target.join(delta.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    types = dict(target.dtypes)
+    delta = delta.select(
+        *[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in delta.columns])
+    delta_keys = delta.select(*[F.col(k).alias(f"_d_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = target[k].eqNullSafe(delta_keys[f"_d_{k}"])
+        cond = c if cond is None else cond & c
+    kept = target.join(delta_keys, cond, "left_anti")
     return kept.unionByName(delta, allowMissingColumns=True)

@@ -8,34 +8,50 @@ Parquet has no transactions, so each store makes its writes safe by layout:
 * upserted tables are written as a new version folder and marked complete
   with a ``_COMMITTED`` file; readers take the newest committed version, so
   a job that dies mid-write leaves the previous version in place;
-* the snapshot is partitioned by date key and only ever appended to.
+* the snapshot is partitioned by date key; a date is written with dynamic
+  partition overwrite and then marked committed, so a retried date replaces
+  its partial files and readers see committed dates only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialstar.operators.incremental import keyed_upsert
 from trialstar.sources import schemas, storage
 from trialstar.sources.staging import COMMITTED, read_batches, read_staging, staging_table_name
 
 COMMIT_MARKER = "_COMMITTED"
+RUNNING = "RUNNING"
+FAILED = "FAILED"
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 class StagingStore:
-    """The nine staging tables, partitioned by ``batch_id``, and their load log."""
+    """The nine staging tables, partitioned by ``batch_id``, and their load log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``base`` optionally names a read-only warehouse whose staging tables and
+    load log hold earlier loads: readers see both, writers add to this store
+    only (new batches land here, the history stays where it is).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return f"{self.root}/{staging_table_name(name)}"
@@ -56,8 +72,7 @@ class StagingStore:
         if rows is None:
             return
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        _overwrite_partitions(typed, "batch_id", path)
 
     def write_batch(self, tables: Mapping[str, DataFrame | None], batch_id: int) -> None:
         """Write one batch of all nine tables, entities before links."""
@@ -65,31 +80,69 @@ class StagingStore:
             df = tables.get(name)
             self.write(name, None if df is None else df.withColumn("batch_id", F.lit(batch_id)))
 
-    def read(self, name: str) -> DataFrame:
+    def own(self, name: str) -> DataFrame:
+        """The rows this store holds itself (no base layer)."""
         path = self.path(name)
         if not storage.exists(self.spark, path):
             return _empty(self.spark, schemas.staged(schemas.STAGING[name]))
         return read_staging(self.spark, path, name)
 
+    def read(self, name: str) -> DataFrame:
+        df = self.own(name)
+        if self.base is not None:
+            df = self.base.staging_table(name).unionByName(df)
+        return df
+
     def record(self, batch_id: int, source_folder: str, started_at: datetime,
                finished_at: datetime | None, status: str, attempts: int = 1) -> None:
         """Write (or replace) the load-log row of one batch."""
         row = self.spark.createDataFrame(
             [(batch_id, source_folder, started_at, finished_at, status, attempts)],
             schemas.LOAD_BATCHES)
-        (row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.log_path))
+        _overwrite_partitions(row, "batch_id", self.log_path)
 
     def batches(self) -> DataFrame:
-        if not storage.exists(self.spark, self.log_path):
-            return _empty(self.spark, schemas.LOAD_BATCHES)
-        return read_batches(self.spark, self.log_path).select(*schemas.LOAD_BATCHES.fieldNames())
+        cols = schemas.LOAD_BATCHES.fieldNames()
+        if storage.exists(self.spark, self.log_path):
+            own = read_batches(self.spark, self.log_path).select(*cols)
+        else:
+            own = _empty(self.spark, schemas.LOAD_BATCHES)
+        if self.base is None:
+            return own
+        # A batch this store logged again (a retry) hides the base row.
+        older = self.base.batches().select(*cols).join(own.select("batch_id"), "batch_id",
+                                                      "left_anti")
+        return older.unionByName(own)
 
     def attempts(self, batch_id: int) -> int:
         """How often the batch was started before (0 for a new batch)."""
         row = self.batches().where(F.col("batch_id") == batch_id).agg(F.max("attempts")).first()
         return int(row[0] or 0)
 
+    def staging(self):
+        """The store as a model run reads it: all nine tables and the load log."""
+        from trialstar.plans.marts import Staging
+
+        return Staging({n: self.read(n) for n in schemas.STAGING}, self.batches())
+
+    def batch_counts(self, batch_id: int, names: Sequence[str] | None = None) -> DataFrame:
+        """Rows stored per table for one batch, 0 for a table with none.
+
+        Each table is read with a partition filter on ``batch_id``, so only
+        that batch's folder is listed and scanned.
+        """
+        parts = []
+        for name in names or schemas.STAGING:
+            counted = (self.own(name).where(F.col("batch_id") == batch_id)
+                       .agg(F.count(F.lit(1)).alias("rows_loaded")))
+            parts.append(counted.select(F.lit(name).alias("table_name"),
+                                        F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                        "rows_loaded"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 class VersionedTable:
     """A table rewritten as numbered version folders; readers take the newest committed one."""
@@ -115,7 +168,10 @@ class VersionedTable:
         return None if path is None else self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, version: int | None = None) -> str:
-        """Write ``df`` as the next version (or the given one) and mark it committed."""
+        """Write ``df`` as the next version (or the given one) and mark it committed.
+
+        Writing a given version again (a retried step) replaces that folder.
+        """
         if version is None:
             vs = self.versions()
             version = (vs[-1] + 1) if vs else 1
@@ -124,21 +180,34 @@ class VersionedTable:
         storage.touch(self.spark, f"{path}/{COMMIT_MARKER}")
         return path
 
+    def upsert(self, delta: DataFrame, key: str | Sequence[str],
+               version: int | None = None) -> DataFrame:
+        """Merge ``delta`` (one row per key) into the table as a new version and read it back.
+
+        Delta keys replace stored rows, other rows stay, nothing is deleted;
+        new delta columns are added (NULL in kept rows).  The merge is a
+        left-anti join of the stored rows with the delta keys plus a union:
+        the stored table is read once and never collected.
+        """
+        merged = keyed_upsert(self.read(), delta, key)
+        self.write(merged, version)
+        return self.read()
+
 
 class SnapshotStore:
-    """Periodic snapshots partitioned by ``snapshot_date_key``; append-only."""
+    """Periodic snapshots partitioned by ``snapshot_date_key``; a date is added once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @property
+    def _marks(self) -> str:
+        return f"{self.root}/_committed"
+
     def date_keys(self) -> list[int]:
-        """Stored date keys, from the partition folder names (no data is read)."""
-        keys = []
-        for name in storage.list_dirs(self.spark, self.root):
-            if name.startswith("snapshot_date_key="):
-                keys.append(int(name.split("=", 1)[1]))
-        return sorted(keys)
+        """Committed date keys, from their marker files (no data is read)."""
+        return sorted(int(n) for n in storage.list_files(self.spark, self._marks) if n.isdigit())
 
     def max_date_key(self) -> int | None:
         keys = self.date_keys()
@@ -149,22 +218,50 @@ class SnapshotStore:
         mark = self.max_date_key()
         return mark is None or date_key > mark
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy("snapshot_date_key").parquet(self.root)
+    def write_date(self, rows: DataFrame, date_key: int) -> None:
+        """Write one date's rows (replacing a partial earlier attempt) and commit the date."""
+        _overwrite_partitions(rows.where(F.col("snapshot_date_key") == date_key),
+                              "snapshot_date_key", self.root)
+        storage.touch(self.spark, f"{self._marks}/{date_key}")
+
+    def append(self, rows: DataFrame, date_key: int) -> bool:
+        """Add the rows of ``date_key`` if the store accepts that date; tell whether it did."""
+        if not self.accepts(date_key):
+            return False
+        self.write_date(rows, date_key)
+        return True
 
     def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.root):
+        keys = self.date_keys()
+        if not keys:
             return _empty(self.spark, schemas.SNAPSHOT)
-        return self.spark.read.schema(schemas.SNAPSHOT).parquet(self.root).select(
+        df = self.spark.read.schema(schemas.SNAPSHOT).parquet(self.root)
+        # The committed dates are one per snapshot day: a short list, filtered
+        # on the partition column so uncommitted folders are never listed.
+        return df.where(F.col("snapshot_date_key").isin(keys)).select(
             *schemas.SNAPSHOT.fieldNames())
 
     def read_date(self, date_key: int) -> DataFrame:
         return self.read().where(F.col("snapshot_date_key") == date_key)
 
 
-def committed_view(store: StagingStore) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The store's tables and log, for readers that keep only committed batches."""
-    return {n: store.read(n) for n in schemas.STAGING}, store.batches()
+class MartStore:
+    """The marts of one warehouse: five dimensions, four facts and the snapshot."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
+
+    @property
+    def snapshot(self) -> SnapshotStore:
+        return SnapshotStore(self.spark, f"{self.root}/fact_study_snapshot")
+
+    def read(self, name: str) -> DataFrame | None:
+        return self.table(name).read()
 
 
-__all__ = ["COMMITTED", "SnapshotStore", "StagingStore", "VersionedTable", "committed_view"]
+__all__ = ["COMMITTED", "FAILED", "RUNNING", "MartStore", "SnapshotStore", "StagingStore",
+           "VersionedTable"]
