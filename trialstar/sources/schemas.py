@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 S, B, L, I, D = StringType(), BooleanType(), LongType(), IntegerType(), DoubleType()
@@ -105,11 +106,12 @@ REGISTRY_PAGES = StructType(
     ]
 )
 
-# A fetched page file. Study elements are kept as raw JSON text so that a
-# protocolSection given as an object or as a JSON string can both be read.
+# A fetched page file.  ``protocolSection`` is read as a VARIANT so that a
+# section given as an object and one given as a JSON string are both kept,
+# and the two forms stay apart.
 PAGE_FILE = StructType(
     [
-        StructField("studies", ArrayType(S, True), True),
+        StructField("studies", ArrayType(_struct(protocolSection=VariantType()), True), True),
         StructField("nextPageToken", S, True),
     ]
 )

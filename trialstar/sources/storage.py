@@ -100,3 +100,24 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file this library wrote to ``dst``, creating the parent folder."""
+    fs, p = _fs(spark, src)
+    _, q = _fs(spark, dst)
+    fs.mkdirs(q.getParent())
+    if not fs.rename(p, q):
+        raise OSError(f"cannot move {src} to {dst}")
+
+
+def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return out
