@@ -167,6 +167,11 @@ class VersionedTable:
         path = self.latest_path()
         return None if path is None else self.spark.read.parquet(path)
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version`` (None when there is none)."""
+        older = [v for v in self.versions() if v < version]
+        return None if not older else self.spark.read.parquet(f"{self.root}/v={older[-1]:08d}")
+
     def write(self, df: DataFrame, version: int | None = None) -> str:
         """Write ``df`` as the next version (or the given one) and mark it committed.
 
