@@ -109,3 +109,15 @@ def sites_near_point(spark: SparkSession, root: str, lat: float = 40.0, lon: flo
     s = _s(spark, root)
     return analytics.sites_near_point(marts.site_coordinates(s.tables["sites"], s.batches),
                                       lat, lon, radius_km)
+
+
+def termination_risk_model(spark: SparkSession, root: str, reg_param: float = 0.01) -> DataFrame:
+    """Fit the early-termination model on finished studies and score the active ones."""
+    from trialstar.plans import risk
+
+    s = _s(spark, root)
+    features = risk.study_features(
+        s.studies(list(risk.STUDY_COLUMNS)), s.facts(),
+        marts.dim_sponsors(s.tables["sponsors"], s.batches),
+    ).persist()
+    return risk.score_active(risk.fit(features, reg_param), features)
