@@ -70,3 +70,13 @@ def test_snapshot_store_adds_only_later_dates(spark):
     assert not store.append(rows, 20251001)
     assert not store.append(rows.withColumn("snapshot_date_key", F.lit(20250930)), 20250930)
     assert store.date_keys() == [20251001]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_compaction_keeps_every_row_of_the_day(spark, scale):
+    root = data_dir(scale)
+    got = loads.compact_shards(spark, root, DAY)
+    want = Warehouse(spark, root).registry().where(F.col("ingest_date") == F.lit(DAY))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0

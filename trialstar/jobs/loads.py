@@ -46,6 +46,18 @@ def transform_and_load(spark: SparkSession, root: str, day: date = RUN_DATE,
                                       quarantine=f"{folder}/rejected_records")
 
 
+def compact_shards(spark: SparkSession, root: str, day: date = RUN_DATE,
+                   out: str | None = None) -> DataFrame:
+    """Compact one ingest date's landed shards into a few large files; the compacted rows.
+
+    Every landed row is kept, copies included.
+    """
+    folder = f"{_out(spark, out, 'compacted')}/{day.isoformat()}"
+    wh = Warehouse(spark, root)
+    loading.compact(wh.registry(), day, folder)
+    return spark.read.schema(wh.registry().schema).parquet(folder)
+
+
 def build_marts(spark: SparkSession, root: str, snapshot_date: date = RUN_DATE,
                 run_ts: datetime = RUN_TS, out: str | None = None) -> DataFrame:
     """Model run over ``root``'s committed staging into empty marts; the snapshot rows written."""
