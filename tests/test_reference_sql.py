@@ -34,6 +34,7 @@ JOBS = {
     "complexity_score": analytics.complexity_score,
     "duration_days": analytics.duration_days,
     "sites_near_point": analytics.sites_near_point,
+    "termination_rate_by_sponsor_class": analytics.termination_rate_by_sponsor_class,
 }
 
 OPTIONAL = {

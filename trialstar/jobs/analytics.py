@@ -121,3 +121,13 @@ def termination_risk_model(spark: SparkSession, root: str, reg_param: float = 0.
         marts.dim_sponsors(s.tables["sponsors"], s.batches),
     ).persist()
     return risk.score_active(risk.fit(features, reg_param), features)
+
+
+def termination_rate_by_sponsor_class(spark: SparkSession, root: str) -> DataFrame:
+    """Share of finished studies stopped early, per lead-sponsor class and study type."""
+    from trialstar.plans import risk
+
+    s = _s(spark, root)
+    return risk.termination_rates(
+        s.studies(["overall_status", "study_type"]), s.fact("sponsor"),
+        marts.dim_sponsors(s.tables["sponsors"], s.batches))

@@ -63,11 +63,7 @@ def study_features(studies: DataFrame, facts: dict[str, DataFrame],
         F.count_if(F.col("_k") == "site").alias("num_sites"),
         F.count_if(F.coalesce(F.col("_collab"), F.lit(False))).alias("num_collaborators"),
     )
-    lead_class = (
-        facts["sponsor"].where(F.col("is_lead")).select("study_key", "sponsor_key")
-        .join(sponsors.select("sponsor_key", "sponsor_class"), "sponsor_key", "left")
-        .groupBy("study_key").agg(F.max("sponsor_class").alias("lead_sponsor_class"))
-    )
+    lead_class = lead_sponsor_class(facts["sponsor"], sponsors)
     base = studies.select(
         "study_key", "nct_id", "overall_status",
         *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c)
@@ -152,3 +148,27 @@ def score_active(risk: RiskModel, features: DataFrame) -> DataFrame:
         "termination_risk",
         F.lit(risk.holdout_auc).cast("double").alias("model_holdout_auc"),
     )
+
+
+def lead_sponsor_class(sponsor_links: DataFrame, sponsors: DataFrame) -> DataFrame:
+    """``(study_key, lead_sponsor_class)``: the class of the study's lead (the greatest if several)."""
+    return (sponsor_links.where(F.col("is_lead")).select("study_key", "sponsor_key")
+            .join(sponsors.select("sponsor_key", "sponsor_class"), "sponsor_key", "left")
+            .groupBy("study_key").agg(F.max("sponsor_class").alias("lead_sponsor_class")))
+
+
+def termination_rates(studies: DataFrame, sponsor_links: DataFrame,
+                      sponsors: DataFrame) -> DataFrame:
+    """Per lead-sponsor class and study type: finished studies and the share stopped early.
+
+    The descriptive side of the risk model, over the same labels: finished
+    means completed, terminated or withdrawn; NULL class or type is a group
+    of its own.
+    """
+    finished = labelled(studies.select("study_key", "overall_status", "study_type"))
+    with_class = finished.join(lead_sponsor_class(sponsor_links, sponsors), "study_key", "left")
+    return with_class.groupBy("lead_sponsor_class", "study_type").agg(
+        F.count(F.lit(1)).alias("n_finished"),
+        F.sum("label").cast("bigint").alias("n_stopped_early"),
+    ).withColumn("stopped_early_rate",
+                 (F.col("n_stopped_early") / F.col("n_finished")).cast("double"))
