@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from trialstar.functions import iso_date
 from trialstar.plans.marts import COUNT_COLUMNS, LINKS, SNAPSHOT_STUDY_COLUMNS, Staging
 from trialstar.functions import date_key, is_active, snapshot_key
-from trialstar.operators.dedup import latest_wins
 from trialstar.sources.staging import committed
 
 
@@ -41,32 +40,56 @@ def load_cutoffs(staging: Staging) -> DataFrame:
                        F.col("b.batch_id").alias("cut_batch"))
 
 
-def _as_of(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Each committed row repeated for every load date whose cut it precedes or equals.
+def _versions(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each committed row of a key with the load stamp of the row after it.
 
-    The cut table holds one row per load date, so it is broadcast to a
-    nested-loop join that keeps the staging side where it is.
+    The next stamp comes from ``lead`` over the key's rows in load order: one
+    shuffle on the key.  Copies of a row carry the same stamp, so every copy
+    but the last is replaced by its own copy and never current: copies need
+    no separate deduplication.
     """
-    ts, b = F.col("etl_created_at"), F.col("batch_id")
-    cond = (ts < F.col("cut_ts")) | ((ts == F.col("cut_ts")) & (b <= F.col("cut_batch")))
-    return rows.join(F.broadcast(cuts), cond, "inner")
+    w = Window.partitionBy(key).orderBy("etl_created_at", "batch_id")
+    rows = rows.select(key, *[c for c in columns if c != key], "etl_created_at", "batch_id")
+    return rows.withColumns({
+        "next_ts": F.lead("etl_created_at").over(w),
+        "next_batch": F.lead("batch_id").over(w),
+    })
+
+
+def _as_of(versions: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each version paired with exactly the load dates it is current for.
+
+    A version is current from its own load date (the cut of that date is the
+    day's last load, so at or after the version) up to the day before the
+    next version's load date.  Those days are generated per version and
+    matched to the load dates by an equi-join with the cut table (one row per
+    load date, broadcast), so every (key, date) pair is emitted once and the
+    join's output is the snapshot history itself: no pairing of every
+    version with every date, no range join.
+    """
+    # The last load date: one value, the open end of each key's latest version.
+    last_cut = cuts.agg(F.max("snapshot_date")).first()[0]
+    first = utc_date("etl_created_at")
+    last = F.coalesce(F.date_sub(utc_date("next_ts"), 1), F.lit(last_cut).cast("date"))
+    days = F.when(last >= first, F.sequence(first, last))
+    current = versions.select("*", F.explode(days).alias("snapshot_date"))
+    return current.join(F.broadcast(cuts), "snapshot_date", "inner")
 
 
 def snapshot_history(staging: Staging) -> DataFrame:
     """One study snapshot per load date, as of the last committed batch of that date."""
     cuts = load_cutoffs(staging)
     key_cols = ["snapshot_date", "cut_ts"]
-    studies = latest_wins(
-        _as_of(committed(staging.tables["studies"], staging.batches), cuts),
-        [*key_cols, "study_key"], ["etl_created_at", "batch_id"], SNAPSHOT_STUDY_COLUMNS,
-    )
+    studies = _as_of(
+        _versions(committed(staging.tables["studies"], staging.batches), "study_key",
+                  SNAPSHOT_STUDY_COLUMNS), cuts)
     tagged = None
     for kind, link in LINKS.items():
-        latest = latest_wins(
-            _as_of(committed(staging.tables[link.staging], staging.batches), cuts),
-            [*key_cols, link.key], ["etl_created_at", "batch_id"], [link.key, "study_key"],
+        current = _as_of(
+            _versions(committed(staging.tables[link.staging], staging.batches), link.key,
+                      [link.key, "study_key"]), cuts,
         ).select(*key_cols, "study_key", F.lit(kind).alias("_kind"))
-        tagged = latest if tagged is None else tagged.unionByName(latest)
+        tagged = current if tagged is None else tagged.unionByName(current)
     counts = tagged.groupBy(*key_cols, "study_key").agg(
         *[F.count_if(F.col("_kind") == kind).alias(name) for kind, name in COUNT_COLUMNS.items()]
     )

@@ -10,7 +10,7 @@ finished studies (by a hash of the study key) and scored on the held-out
 
 All steps are Spark ML stages: indexing and encoding the categories, the
 assembly and the fit run on the executors; only the fitted coefficients,
-one per feature level, come back to the driver.
+one per feature level, come back to the Spark driver.
 """
 
 from __future__ import annotations
