@@ -67,10 +67,10 @@ def _as_of(versions: DataFrame, cuts: DataFrame) -> DataFrame:
     join's output is the snapshot history itself: no pairing of every
     version with every date, no range join.
     """
-    # The last load date: one value, the open end of each key's latest version.
-    last_cut = cuts.agg(F.max("snapshot_date")).first()[0]
+    # The last load date, a scalar subquery: the open end of each key's latest version.
+    last_cut = cuts.agg(F.max("snapshot_date")).scalar()
     first = utc_date("etl_created_at")
-    last = F.coalesce(F.date_sub(utc_date("next_ts"), 1), F.lit(last_cut).cast("date"))
+    last = F.coalesce(F.date_sub(utc_date("next_ts"), 1), last_cut)
     days = F.when(last >= first, F.sequence(first, last))
     current = versions.select("*", F.explode(days).alias("snapshot_date"))
     return current.join(F.broadcast(cuts), "snapshot_date", "inner")
