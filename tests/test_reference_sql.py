@@ -47,6 +47,7 @@ OPTIONAL = {
     "check_cardinality": checks.check_cardinality,
     "snapshot_history": history.snapshot_history,
     "status_transitions": history.status_transitions,
+    "status_durations": history.status_durations,
     "batch_diff": history.batch_diff,
     "stale_reloads": history.stale_reloads,
     "load_audit": history.load_audit,

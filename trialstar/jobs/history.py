@@ -20,6 +20,10 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return history.status_transitions(snapshot_history(spark, root))
 
 
+def status_durations(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_durations(snapshot_history(spark, root))
+
+
 def batch_diff(spark: SparkSession, root: str) -> DataFrame:
     s = Warehouse(spark, root).staging
     return history.batch_diff(s.tables["studies"], s.batches)

@@ -119,6 +119,26 @@ def status_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def status_durations(history: DataFrame) -> DataFrame:
+    """Per study and status: snapshots in that status and the days spent in it.
+
+    A snapshot's status holds until the study's next snapshot; the last
+    snapshot adds no days.  The window and the aggregation share the
+    partitioning on ``study_key``, so the history is shuffled once.
+    """
+    w = Window.partitionBy("study_key").orderBy("snapshot_date_key")
+    day = F.to_date(F.col("snapshot_date_key").cast("string"), "yyyyMMdd")
+    spans = history.select("study_key", "overall_status", day.alias("d"),
+                           F.lead(day).over(w).alias("next_d"))
+    return spans.groupBy("study_key", "overall_status").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.coalesce(F.sum(F.datediff("next_d", "d")), F.lit(0)).cast("bigint")
+        .alias("days_in_status"),
+        F.min("d").alias("first_seen"),
+        F.max("d").alias("last_seen"),
+    )
+
+
 def batch_diff(stg_studies: DataFrame, batches: DataFrame) -> DataFrame:
     """Each committed study row classified against the study's previous committed version."""
     rows = (committed(stg_studies, batches)
