@@ -35,6 +35,7 @@ JOBS = {
     "duration_days": analytics.duration_days,
     "sites_near_point": analytics.sites_near_point,
     "termination_rate_by_sponsor_class": analytics.termination_rate_by_sponsor_class,
+    "site_enrollment_capacity": analytics.site_enrollment_capacity,
 }
 
 OPTIONAL = {

@@ -131,3 +131,11 @@ def termination_rate_by_sponsor_class(spark: SparkSession, root: str) -> DataFra
     return risk.termination_rates(
         s.studies(["overall_status", "study_type"]), s.fact("sponsor"),
         marts.dim_sponsors(s.tables["sponsors"], s.batches))
+
+
+def site_enrollment_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Active studies per site and planned enrollment shared evenly over each study's sites."""
+    s = _s(spark, root)
+    return analytics.site_enrollment_capacity(
+        s.studies(["overall_status", "enrollment_count"]), s.fact("site"),
+        marts.dim_sites(s.tables["sites"], s.batches))

@@ -17,6 +17,7 @@ from trialstar.functions import (
     EARTH_RADIUS_KM,
     duration_days,
     haversine_km,
+    is_active,
     iso_date,
     month_start,
 )
@@ -245,3 +246,27 @@ def sites_near_point(sites: DataFrame, lat: float, lon: float, radius_km: float,
         .where(F.col("distance_km") <= radius_km)
         .select("site_key", "facility_name", "city", "country", "distance_km")
     )
+
+
+def site_enrollment_capacity(studies: DataFrame, site_links: DataFrame,
+                             sites: DataFrame) -> DataFrame:
+    """Per site with active studies: their number and the planned enrollment they bring.
+
+    A study's planned enrollment (NULL or negative counts as 0) is shared out
+    evenly over all of its sites.  Link counts per study and the shares are
+    computed on the ``study_key`` partitioning; one shuffle on ``site_key``
+    then sums the shares.
+    """
+    links = site_links.select("study_key", "site_key").distinct()
+    per_study = links.groupBy("study_key").agg(F.count(F.lit(1)).alias("n_sites"))
+    active = studies.where(is_active("overall_status")).select(
+        "study_key",
+        F.greatest(F.coalesce(F.col("enrollment_count"), F.lit(0)), F.lit(0)).alias("planned"))
+    shares = (links.join(active, "study_key").join(per_study, "study_key")
+              .select("site_key", (F.col("planned") / F.col("n_sites")).alias("share")))
+    per_site = shares.groupBy("site_key").agg(
+        F.count(F.lit(1)).alias("active_studies"),
+        F.sum("share").cast("double").alias("planned_enrollment"),
+    )
+    return sites.select("site_key", "facility_name", "city", "country").join(
+        per_site, "site_key")
