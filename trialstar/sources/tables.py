@@ -189,13 +189,16 @@ class VersionedTable:
                version: int | None = None) -> DataFrame:
         """Merge ``delta`` (one row per key) into the table as a new version and read it back.
 
+        With ``version`` given, the merge starts from the newest version before
+        it, so retrying a step rewrites its own version from the same input.
+
         Delta keys replace stored rows, other rows stay, nothing is deleted;
         new delta columns are added (NULL in kept rows).  The merge is a
         left-anti join of the stored rows with the delta keys plus a union:
         the stored table is read once and never collected.
         """
-        merged = keyed_upsert(self.read(), delta, key)
-        self.write(merged, version)
+        base = self.read() if version is None else self.read_before(version)
+        self.write(keyed_upsert(base, delta, key), version)
         return self.read()
 
 

@@ -105,10 +105,7 @@ def run_latest_versions(spark: SparkSession, source: str, target: str, checkpoin
     table = VersionedTable(spark, target)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        from trialstar.operators.incremental import keyed_upsert
-
-        version = batch_id + 1
-        table.write(keyed_upsert(table.read_before(version), changed, "nct_id"), version)
+        table.upsert(changed, "nct_id", version=batch_id + 1)
 
     state = study_state(stream_landed(spark, source, max_files_per_trigger))
     _run(state.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
