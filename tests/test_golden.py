@@ -71,9 +71,9 @@ RECORDS = [
 PLACES = [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1)]
 
 
-def _pages(spark, as_text: bool):
+def _pages(spark, as_text: bool, records=RECORDS):
     rows = [(date(2025, 10, 8), "run-1", page, pos, datetime(2025, 10, 8, 1, 0), None,
-             json.dumps(rec)) for (page, pos), rec in zip(PLACES, RECORDS)]
+             json.dumps(rec)) for (page, pos), rec in zip(PLACES, records)]
     raw = spark.createDataFrame(
         rows, "ingest_date DATE, run_id STRING, page_no INT, pos INT, fetched_at TIMESTAMP, "
               "next_page_token STRING, text STRING")
