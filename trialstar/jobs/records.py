@@ -88,3 +88,11 @@ def latest_study_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.repeated_pages(_pages(spark, root))
+
+
+def conform_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The landed shards read shard group by shard group into the declared schema."""
+    from trialstar.sources.conform import read_conformed
+    from trialstar.sources.schemas import REGISTRY_PAGES
+
+    return read_conformed(spark, Warehouse(spark, root).path("registry_pages"), REGISTRY_PAGES)

@@ -121,3 +121,8 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
     while it.hasNext():
         out.append(it.next().getPath().toString())
     return out
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
