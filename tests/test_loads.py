@@ -80,3 +80,14 @@ def test_compaction_keeps_every_row_of_the_day(spark, scale):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_command_line_daily_run(spark, capsys):
+    from trialstar import cli
+
+    out = storage.new_work_dir(spark, "cli")
+    cli.main(["daily", "--root", data_dir("sf0.01"), "--out", out, "--day", "2025-10-31",
+              "--batch-id", "9", "--stages", "load", "--run-ts", "2025-11-01T06:00:00"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 1 and lines[0].startswith("load\t")
+    assert int(lines[0].split("\t")[1]) > 0

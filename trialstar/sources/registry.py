@@ -34,6 +34,17 @@ def is_text_form() -> Column:
     return F.col("studies").isNull()
 
 
+def has_text() -> Column:
+    """The row carries its record as JSON text.
+
+    A shard stores text only where it stores no struct, so for reading field
+    values this is the same split as :func:`is_text_form`, and it keeps the
+    struct out of the test: a filter on ``studies IS NULL`` would make the
+    scan read the whole nested record instead of the chosen fields.
+    """
+    return F.col("protocol_json").isNotNull()
+
+
 def json_is_object(text: Column | str) -> Column:
     """The text is one well-formed JSON object (``{}`` included)."""
     t = F.col(text) if isinstance(text, str) else text
@@ -55,19 +66,23 @@ def _walk(c: Column, path: str) -> Column:
 def with_protocol_fields(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add one column per ``alias -> dotted path`` under ``protocolSection``.
 
-    The value comes from the nested struct when the shard stored one, else
-    from ``protocol_json`` when that text is a JSON object; otherwise NULL.
+    The value comes from ``protocol_json`` when the row carries text and that
+    text is a JSON object, else from the nested struct (NULL when there is
+    none).
     """
     text_schema = prune(PROTOCOL_TEXT, list(fields.values()))
     parsed = F.when(json_is_object("protocol_json"), F.from_json("protocol_json", text_schema))
-    staged = pages.withColumn("_parsed", parsed)
+    # The struct leaves are taken in the same projection that parses the text,
+    # so the scan sees only those leaves and reads nothing else of the record.
+    leaves = {f"_s{i}": F.col(f"{PROTOCOL_ROOT}.{path}") for i, path in enumerate(fields.values())}
+    staged = pages.withColumns({"_parsed": parsed, **leaves})
     cols = {}
-    for alias, path in fields.items():
+    for i, (alias, path) in enumerate(fields.items()):
         from_text = _walk(F.col("_parsed"), path)
         if path.endswith("enrollmentInfo.count"):
             from_text = integral_count(from_text)
-        cols[alias] = F.when(is_text_form(), from_text).otherwise(F.col(f"{PROTOCOL_ROOT}.{path}"))
-    return staged.withColumns(cols).drop("_parsed")
+        cols[alias] = F.when(has_text(), from_text).otherwise(F.col(f"_s{i}"))
+    return staged.withColumns(cols).drop("_parsed", *leaves)
 
 
 def valid_records(pages: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
