@@ -126,3 +126,12 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [st.getPath().getParent().getName() for st in found]

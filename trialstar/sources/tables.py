@@ -152,12 +152,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        out = []
-        for name in storage.list_dirs(self.spark, self.root):
-            if name.startswith("v=") and storage.exists(
-                    self.spark, f"{self.root}/{name}/{COMMIT_MARKER}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        """Committed version numbers, from one glob of the commit markers."""
+        names = storage.glob_parents(self.spark, f"{self.root}/v=*/{COMMIT_MARKER}")
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
     def latest_path(self) -> str | None:
         vs = self.versions()
