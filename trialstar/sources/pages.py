@@ -84,7 +84,9 @@ def land_pages(spark: SparkSession, root: str, out: str) -> None:
     """Land every page file under ``root`` into ``out``: Parquet shards by ingest date.
 
     Each page file becomes one shard file.  Appends, so landing new page
-    folders later adds their shards next to the earlier ones.
+    folders later adds their shards next to the earlier ones.  The open-cost
+    setting that keeps files apart is changed on the session only while the
+    write is planned and run; run other jobs of the same session around it.
     """
     key = "spark.sql.files.openCostInBytes"
     before = spark.conf.get(key)
