@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from trialstar.operators.dedup import first_wins, latest_wins

@@ -23,8 +23,6 @@ from trialstar.sources.schemas import PAGE_FILE, PROTOCOL, REGISTRY_PAGES
 
 PAGE_GLOB = "*/*/*.json"
 PATH_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/([0-9]+)\.json$"
-SUMMARY_COLUMNS = ("ingest_date", "run_id", "page_no", "pos", "next_page_token", "nct_id",
-                   "is_text")
 # A file's open cost far above any split size puts every page file in an
 # input split of its own, so each page is written as one shard.
 ONE_FILE_PER_SPLIT = str(1 << 40)
