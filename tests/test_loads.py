@@ -91,3 +91,10 @@ def test_command_line_daily_run(spark, capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 1 and lines[0].startswith("load\t")
     assert int(lines[0].split("\t")[1]) > 0
+
+
+def test_a_load_stamped_before_committed_loads_is_refused(spark):
+    early = datetime(2025, 10, 1, 6, 0, tzinfo=timezone.utc)
+    with pytest.raises(ValueError):
+        loads.transform_and_load(spark, data_dir("sf0.01"), DAY, 8, early,
+                                 out=storage.new_work_dir(spark, "early"))

@@ -35,12 +35,25 @@ def compact(pages: DataFrame, day: date, out: str) -> int:
     return pages.sparkSession.read.parquet(out).count()
 
 
+def _check_run_time(store: StagingStore, batch_id: int, run_ts: datetime) -> None:
+    """Refuse a load stamp at or before a committed one of another batch.
+
+    Facts load incrementally by load stamp, so a batch stamped at or before
+    their mark would never reach them.
+    """
+    if store.loaded_at_or_after(run_ts, excluding=batch_id):
+        raise ValueError(f"run timestamp {run_ts} is not after the last committed load "
+                         f"{store.last_load_time(excluding=batch_id)}")
+
+
 def transform_and_load(pages: DataFrame, day: date, batch_id: int, run_ts: datetime,
                        store: StagingStore, quarantine: str | None = None,
                        source_folder: str | None = None) -> DataFrame:
     """Normalize one ingest date into the nine staging tables as batch ``batch_id``.
 
-    Steps: log the batch as running; decode the day's records once (kept
+    Steps: check that ``run_ts`` is later than every committed load of
+    another batch (so incremental facts will take the batch); log the batch
+    as running; decode the day's records once (kept
     for the nine writes); write the nine tables, entities before links,
     each replacing only this batch's partition; quarantine the rejected
     records under the batch id; log the batch complete.  A failure logs the
@@ -48,6 +61,7 @@ def transform_and_load(pages: DataFrame, day: date, batch_id: int, run_ts: datet
     per table, the rows stored in the batch.
     """
     spark = pages.sparkSession
+    _check_run_time(store, batch_id, run_ts)
     source = source_folder or f"landed/{day.isoformat()}"
     attempts = store.attempts(batch_id) + 1
     started = datetime.now(timezone.utc)

@@ -119,6 +119,35 @@ class StagingStore:
         row = self.batches().where(F.col("batch_id") == batch_id).agg(F.max("attempts")).first()
         return int(row[0] or 0)
 
+    def _committed_stamps(self, excluding: int | None) -> DataFrame:
+        from trialstar.sources.staging import committed
+
+        stamps = None
+        for name in schemas.STAGING:
+            rows = committed(self.read(name).select("batch_id", "etl_created_at"), self.batches())
+            if excluding is not None:
+                rows = rows.where(F.col("batch_id") != excluding)
+            part = rows.select("etl_created_at")
+            stamps = part if stamps is None else stamps.unionByName(part)
+        return stamps
+
+    def last_load_time(self, excluding: int | None = None) -> datetime | None:
+        """The latest load stamp of any committed batch (other than ``excluding``).
+
+        One timestamp column per table is read, and the nine scans run as one
+        job.
+        """
+        return self._committed_stamps(excluding).agg(F.max("etl_created_at")).first()[0]
+
+    def loaded_at_or_after(self, ts: datetime, excluding: int | None = None) -> bool:
+        """Whether a committed batch (other than ``excluding``) is stamped at or after ``ts``.
+
+        The comparison runs in Spark, so time zones are those of the stamps.
+        """
+        late = self._committed_stamps(excluding).agg(
+            F.max(F.col("etl_created_at") >= F.lit(ts).cast("timestamp"))).first()[0]
+        return bool(late)
+
     def staging(self):
         """The store as a model run reads it: all nine tables and the load log."""
         from trialstar.plans.marts import Staging
