@@ -8,4 +8,4 @@ data-quality rules check the marts.  Every job is a DataFrame plan: no row
 passes through the Spark driver.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
