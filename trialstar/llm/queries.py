@@ -4,11 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialstar.llm import simhash
+from trialstar.llm import simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
+#: What the crawl takes and leaves by site, whatever the vocabulary says.
+SITE_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose 3-word-shingle fingerprints differ in at most two bits."""
     return simhash.near_duplicates(Warehouse(spark, root).table("documents"),
                                    shingle_words=3, max_bits=2)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by the site rules, else by the URL vocabulary."""
+    return url_filter.judge_urls(Warehouse(spark, root).table("pages"), SITE_RULES)
