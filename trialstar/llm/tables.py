@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from trialstar.sources import storage
 
@@ -30,3 +31,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXT_ROWS) -> Iterator
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def with_columns(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` followed by the columns that the DDL text ``more`` lists."""
+    return StructType([*df.schema, *StructType.fromDDL(more)])

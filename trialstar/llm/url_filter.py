@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.llm.tables import slices
+from trialstar.llm.tables import slices, with_columns
 
 #: Terms that block a URL on their own: adult sites, gambling, drugs by mail, pirated goods, spam.
 STRICT_TERMS = (
@@ -130,5 +130,5 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), strict: Iterable[st
                 [batch.schema.names[0], "host", "path", "rule", "verdict"])
 
     rows = pages.select(id_col, F.col(url_col).cast("string").alias("url"))
-    texts = {name: F.lit("") for name in ("host", "path", "rule", "verdict")}
-    return rows.mapInArrow(judge, rows.select(id_col, *(c.alias(n) for n, c in texts.items())).schema)
+    return rows.mapInArrow(judge, with_columns(
+        rows.select(id_col), "host string, path string, rule string, verdict string"))
