@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialstar.llm import simhash, url_filter
+from trialstar.llm import decontaminate, nearest, simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -23,6 +24,25 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
                                    shingle_words=3, max_bits=2)
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best partners, by inner product of 1/64 steps, of every 20th embedding."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = Warehouse(spark, root).table("embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return nearest.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in a ten-word run shared with a benchmark item."""
+    tables = Warehouse(spark, root)
+    found = decontaminate.contamination(tables.table("documents"), tables.table("benchmark"), window_words=10)
+    hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["end_word"] - r["first_word"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.size("items") > 0).alias("contaminated"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the site rules, else by the URL vocabulary."""
     return url_filter.judge_urls(Warehouse(spark, root).table("pages"), SITE_RULES)
