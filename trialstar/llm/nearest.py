@@ -41,7 +41,7 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
     values = column.flatten().to_numpy(zero_copy_only=False)
     if (lengths == width).all():
-        return values.reshape(-1, width)
+        return values.reshape(len(lengths), width)
     out = np.zeros((len(lengths), width), "i8")
     out[np.arange(width) < lengths[:, None]] = values
     return out
