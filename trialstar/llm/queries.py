@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.llm import decontaminate, nearest, simhash, url_filter
+from trialstar.llm import decontaminate, nearest, quality, simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -18,6 +18,11 @@ SITE_RULES = (
 )
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """A document's fold, 0 to ``folds - 1``: the CRC-32 of its id as text; 0 without an id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose 3-word-shingle fingerprints differ in at most two bits."""
     return simhash.near_duplicates(Warehouse(spark, root).table("documents"),
@@ -46,3 +51,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the site rules, else by the URL vocabulary."""
     return url_filter.judge_urls(Warehouse(spark, root).table("pages"), SITE_RULES)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality with a model that learns from four fifths of the labels."""
+    tables = Warehouse(spark, root)
+    docs = tables.table("documents")
+    model = quality.fit(docs, tables.table("labels").where(fold("doc_id", 5) != 0))
+    return quality.scores(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
