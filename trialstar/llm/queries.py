@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.llm import decontaminate, nearest, quality, simhash, url_filter
+from trialstar.llm import decontaminate, language, nearest, quality, simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -37,6 +37,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of every document, learned from two thirds of the documents."""
+    docs = Warehouse(spark, root).table("documents")
+    model = language.learn(docs.where(fold("doc_id", 3) != 1))
+    return language.language_spans(docs, model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that lie in a ten-word run shared with a benchmark item."""
     tables = Warehouse(spark, root)
