@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.llm import decontaminate, language, nearest, quality, simhash, url_filter
+from trialstar.llm import decontaminate, language, nearest, packing, quality, simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -56,6 +58,17 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         (F.size("items") > 0).alias("contaminated"))
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token pieces, each with its place in sequences of 4096 tokens."""
+    return pack_documents(Warehouse(spark, root).table("documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` packed for training; the vocabulary is found by the variable TOKENIZER_DIR."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.token_pieces(docs, path, capacity=4096, end_id=1), capacity=4096)
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the site rules, else by the URL vocabulary."""
     return url_filter.judge_urls(Warehouse(spark, root).table("pages"), SITE_RULES)
