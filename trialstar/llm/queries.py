@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.llm import decontaminate, language, nearest, packing, quality, simhash, url_filter
+from trialstar.llm import decontaminate, language, nearest, packing, pseudonyms, quality, simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -47,6 +48,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
 
 
+def pseudonym_key() -> bytes:
+    """The secret in the variable PSEUDONYM_KEY, or a new one, whose pseudonyms hold for one run only."""
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text with personal numbers, dates and addresses replaced, and where they were."""
+    docs = Warehouse(spark, root).table("documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(), found_col="found")
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that lie in a ten-word run shared with a benchmark item."""
     tables = Warehouse(spark, root)
