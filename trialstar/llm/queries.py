@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.llm import decontaminate, language, nearest, packing, pseudonyms, quality, simhash, url_filter
+from trialstar.llm import decontaminate, language, nearest, packing, passages, pseudonyms, quality, simhash, url_filter
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -32,6 +32,12 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
                                    shingle_words=3, max_bits=2)
 
 
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that an earlier one holds."""
+    docs = Warehouse(spark, root).table("documents").select("doc_id", "text")
+    return passages.without_repeated_passages(docs, least_words=20)
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best partners, by inner product of 1/64 steps, of every 20th embedding."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
