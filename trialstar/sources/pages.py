@@ -29,16 +29,23 @@ ONE_FILE_PER_SPLIT = str(1 << 40)
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
-    """All page files under ``root`` as one row per file, with its path and modification time."""
-    df = (spark.read.schema(PAGE_FILE).option("multiLine", "true")
+    """All page files under ``root`` as one row per file, with its path and modification time.
+
+    A file that is not one well-formed JSON document fails the read.
+    """
+    df = (spark.read.schema(PAGE_FILE).option("multiLine", "true").option("mode", "FAILFAST")
           .json(f"{root.rstrip('/')}/{PAGE_GLOB}"))
     return _with_file(df)
 
 
 def stream_page_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Page files under ``root`` as a stream: each file is taken once, in the batch that finds it."""
-    reader = spark.readStream.schema(PAGE_FILE).option("multiLine", "true")
+    """Page files under ``root`` as a stream: each file is taken once, in the batch that finds it.
+
+    A half-written file stops the stream; a restart after its repair takes it whole.
+    """
+    reader = (spark.readStream.schema(PAGE_FILE).option("multiLine", "true")
+              .option("mode", "FAILFAST"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _with_file(reader.json(f"{root.rstrip('/')}/{PAGE_GLOB}"))
