@@ -46,15 +46,19 @@ def has_text() -> Column:
 
 
 def json_is_object(text: Column | str) -> Column:
-    """The text is one well-formed JSON object (``{}`` included)."""
+    """The text is one well-formed JSON object (``{}`` included) and nothing else."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(t).isNotNull()
+    return json_is_valid(t) & t.rlike(r"^\s*\{")
 
 
 def json_is_valid(text: Column | str) -> Column:
-    """The text is well-formed JSON of any kind (object, array, scalar or null)."""
+    """The text is one well-formed JSON value of any kind (object, array, scalar or null).
+
+    Parsers stop after the first value, so the text is judged as the only element of
+    an array: anything before or after the value breaks the array or adds to it.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(t).isNotNull()
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
 
 
 def _walk(c: Column, path: str) -> Column:
