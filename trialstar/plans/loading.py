@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialstar.plans import normalize
-from trialstar.sources.tables import COMMITTED, FAILED, RUNNING, StagingStore
+from trialstar.sources.tables import (
+    COMMITTED,
+    FAILED,
+    RUNNING,
+    StagingStore,
+    overwrite_partition,
+)
 
 
 def day_rows(pages: DataFrame, day: date) -> DataFrame:
@@ -26,12 +32,11 @@ def day_rows(pages: DataFrame, day: date) -> DataFrame:
 def compact(pages: DataFrame, day: date, out: str) -> int:
     """Rewrite one ingest date's landed shards as a few large Parquet files.
 
-    The scan already packs many small shards into input splits of
-    ``spark.sql.files.maxPartitionBytes``; writing those splits as they are
-    gives files of about that size without a shuffle.  Returns the row count
-    read back from the compacted folder.
+    The rows are rebalanced into partitions of the session's advisory size,
+    however many shards and cores there are.  Returns the row count read back
+    from the compacted folder.
     """
-    day_rows(pages, day).write.mode("overwrite").parquet(out)
+    day_rows(pages, day).hint("rebalance").write.mode("overwrite").parquet(out)
     return pages.sparkSession.read.parquet(out).count()
 
 
@@ -71,9 +76,7 @@ def transform_and_load(pages: DataFrame, day: date, batch_id: int, run_ts: datet
     try:
         store.write_batch(normalize.normalize(decoded, run_ts), batch_id)
         if quarantine is not None:
-            rejected = normalize.reject_records(rows).withColumn("batch_id", F.lit(batch_id))
-            (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine))
+            overwrite_partition(normalize.reject_records(rows), quarantine, batch_id)
     except Exception:
         store.record(batch_id, source, started, None, FAILED, attempts)
         raise

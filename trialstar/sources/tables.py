@@ -40,6 +40,11 @@ def _overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
      .partitionBy(column).parquet(path))
 
 
+def overwrite_partition(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``rows`` as all that ``path`` holds of one batch, even when there are none."""
+    rows.drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 class StagingStore:
     """The nine staging tables, partitioned by ``batch_id``, and their load log.
 
@@ -75,10 +80,16 @@ class StagingStore:
         _overwrite_partitions(typed, "batch_id", path)
 
     def write_batch(self, tables: Mapping[str, DataFrame | None], batch_id: int) -> None:
-        """Write one batch of all nine tables, entities before links."""
+        """Write one batch of all nine tables, entities before links.
+
+        A table without rows in this batch loses what an earlier attempt wrote.
+        """
         for name in schemas.STAGING:
+            schema = schemas.staged(schemas.STAGING[name])
             df = tables.get(name)
-            self.write(name, None if df is None else df.withColumn("batch_id", F.lit(batch_id)))
+            rows = _empty(self.spark, schema) if df is None else df.withColumn("batch_id", F.lit(batch_id))
+            typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            overwrite_partition(typed, self.path(name), batch_id)
 
     def own(self, name: str) -> DataFrame:
         """The rows this store holds itself (no base layer)."""
@@ -88,10 +99,15 @@ class StagingStore:
         return read_staging(self.spark, path, name)
 
     def read(self, name: str) -> DataFrame:
+        """This store's rows and the base's, but for the batches that this store logged again."""
         df = self.own(name)
-        if self.base is not None:
-            df = self.base.staging_table(name).unionByName(df)
-        return df
+        if self.base is None:
+            return df
+        older = self.base.staging_table(name)
+        if storage.exists(self.spark, self.log_path):
+            again = read_batches(self.spark, self.log_path).select("batch_id")
+            older = older.join(F.broadcast(again), "batch_id", "left_anti").select(*df.columns)
+        return older.unionByName(df)
 
     def record(self, batch_id: int, source_folder: str, started_at: datetime,
                finished_at: datetime | None, status: str, attempts: int = 1) -> None:
