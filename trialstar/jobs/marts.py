@@ -5,9 +5,13 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialstar.jobs.params import RUN_DATE, RUN_TS
-from trialstar.plans import marts
+from trialstar.plans import marts, model
+from trialstar.sources import storage
+from trialstar.sources.staging import committed
+from trialstar.sources.tables import MartStore
 from trialstar.sources.warehouse import Warehouse
 
 
@@ -51,18 +55,34 @@ def child_counts(spark: SparkSession, root: str) -> DataFrame:
     return marts.child_counts(Warehouse(spark, root).staging.facts())
 
 
+def _load_fact(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """A link fact as two loads leave it: all loads but the last, then what came after its mark.
+
+    The second load reads only the rows stamped after the stored fact's latest
+    one, and merges them by link key.
+    """
+    staging, link = Warehouse(spark, root).staging, marts.LINKS[kind]
+    store = MartStore(spark, storage.new_work_dir(spark, link.fact))
+    links = staging.tables[link.staging]
+    last = committed(links, staging.batches).agg(F.max("etl_created_at")).first()[0]
+    if last is not None:
+        earlier = links.where(F.col("etl_created_at") < F.lit(last))
+        model.load_fact(store, marts.Staging({**staging.tables, link.staging: earlier}, staging.batches), link)
+    return model.load_fact(store, staging, link)
+
+
 def fact_study_sponsor(spark: SparkSession, root: str) -> DataFrame:
     """Study-sponsor links with role flags: latest committed row per link key."""
-    return Warehouse(spark, root).staging.fact("sponsor")
+    return _load_fact(spark, root, "sponsor")
 
 
 def fact_study_condition(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).staging.fact("condition")
+    return _load_fact(spark, root, "condition")
 
 
 def fact_study_intervention(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).staging.fact("intervention")
+    return _load_fact(spark, root, "intervention")
 
 
 def fact_study_site(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).staging.fact("site")
+    return _load_fact(spark, root, "site")
