@@ -12,7 +12,7 @@ from trialstar.plans import risk
 from trialstar.sources.warehouse import Warehouse
 
 
-def _features(spark, n=2000, seed=7):
+def _features(spark, n=2000, seed=7, leak=False):
     # Made-up studies for this test: industry-led, small studies stop early far more often.
     rnd = random.Random(seed)
     rows = []
@@ -24,13 +24,14 @@ def _features(spark, n=2000, seed=7):
         if i % 10 == 0:
             status = "RECRUITING"
         rows.append((f"k{i:05d}", f"NCT{i:08d}", status, "INTERVENTIONAL", "(none)", "PARALLEL",
-                     "TREATMENT", "NONE", "ALL", "ESTIMATED",
-                     1.0, 0.0, 0.0, 0.0, 0.0, 3.0 if small else 7.0, 0.0, 18.0, 65.0,
-                     "INDUSTRY" if industry else "OTHER", 0.7, 1.0, 1.0, 1.5, 0.0))
+                     "TREATMENT", "NONE", "ALL",
+                     1.0, 0.0, 0.0, 0.0, 0.0, 18.0, 65.0,
+                     "INDUSTRY" if industry else "OTHER", 0.7, 1.0, 1.0, 0.7 if small else 3.0, 0.0,
+                     float(status != "TERMINATED") if leak else 0.0))
     cols = ["study_key", "nct_id", "overall_status", "study_type", "allocation",
-            "intervention_model", "primary_purpose", "masking", "sex", "enrollment_type",
-            *risk.FLAGS, "log_enrollment", "enrollment_missing", "minimum_age", "maximum_age",
-            "lead_sponsor_class", *risk.COUNTS]
+            "intervention_model", "primary_purpose", "masking", "sex",
+            *risk.FLAGS, "minimum_age", "maximum_age",
+            "lead_sponsor_class", *risk.COUNTS, "log_enrollment"]
     return spark.createDataFrame(rows, cols)
 
 
@@ -46,6 +47,11 @@ def test_planted_signal_is_found_on_held_out_studies(spark):
     assert hi.first()[0] > lo.first()[0]
 
 
+def test_enrollment_that_tells_the_outcome_is_ignored(spark):
+    plain, leaking = (risk.fit(_features(spark, leak=leak)).holdout_auc for leak in (False, True))
+    assert plain == leaking
+
+
 def test_every_active_study_is_scored_once(spark):
     root = data_dir("sf0.01")
     out = analytics.termination_risk_model(spark, root)

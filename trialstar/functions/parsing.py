@@ -43,7 +43,8 @@ def iso_date(text: Column | str) -> Column:
 def duration_days(text: Column | str) -> Column:
     """``'12 Months'`` -> 360; units day, week, month, year, singular or plural.
 
-    The text is trimmed and matched case-insensitively; anything else is NULL.
+    The text is trimmed and matched case-insensitively; anything else is NULL,
+    and so is a duration beyond the integer range.
     """
     t = F.lower(F.regexp_replace(as_col(text), r"^\s+|\s+\z", ""))
     number = F.regexp_extract(t, _DURATION, 1)
@@ -51,7 +52,7 @@ def duration_days(text: Column | str) -> Column:
     factor = F.lit(None).cast("int")
     for name, days in DURATION_UNIT_DAYS.items():
         factor = F.when(unit == name, F.lit(days)).otherwise(factor)
-    return F.when(number != "", number.try_cast("int") * factor)
+    return F.when(number != "", F.try_multiply(number.try_cast("int"), factor))
 
 
 def integral_count(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialstar.plans import analytics, marts
 from trialstar.plans.calendar import dim_date as build_dim_date
 from trialstar.plans.networks import sponsor_components
+from trialstar.sources import storage
 from trialstar.sources.warehouse import Warehouse
 
 STALE_REFERENCE_DATE = date(2025, 10, 31)
@@ -116,10 +117,11 @@ def termination_risk_model(spark: SparkSession, root: str, reg_param: float = 0.
     from trialstar.plans import risk
 
     s = _s(spark, root)
+    storage.ensure_checkpoint_root(spark)
     features = risk.study_features(
         s.studies(list(risk.STUDY_COLUMNS)), s.facts(),
         marts.dim_sponsors(s.tables["sponsors"], s.batches),
-    ).persist()
+    ).checkpoint()
     return risk.score_active(risk.fit(features, reg_param), features)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex; ``component`` is the smallest id in it.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
@@ -29,7 +29,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .distinct())
     both = both.checkpoint()
     labels = vertices.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
         propagated = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
@@ -41,7 +41,4 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+            return labels.select("id", F.col("label").alias("component"))

@@ -151,10 +151,10 @@ def stale_active_studies(studies: DataFrame, reference_date: date,
 
 def approx_distinct_conditions_by_country(sites: DataFrame, site_links: DataFrame,
                                           condition_links: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
+                                          log2_buckets: int = 14) -> DataFrame:
     """Per country with linked studies: estimated distinct condition keys.
 
-    HyperLogLog++ sketches merge map-side, so the estimate for a country
+    HyperLogLog sketches of this size stay within 5% for small and large counts.  They merge map-side, so the estimate for a country
     holding most of the sites never gathers its rows in one task.
     """
     located = sites.where(F.col("country").isNotNull()).select("site_key", "country")
@@ -163,7 +163,8 @@ def approx_distinct_conditions_by_country(sites: DataFrame, site_links: DataFram
     with_conditions = country_studies.join(
         condition_links.select("study_key", "condition_key"), "study_key", "left")
     return with_conditions.groupBy("country").agg(
-        F.approx_count_distinct("condition_key", rsd).cast("bigint").alias("approx_conditions"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("condition_key", log2_buckets))
+        .cast("bigint").alias("approx_conditions"))
 
 
 def enrollment_quantiles(studies: DataFrame, accuracy: int = 10000) -> DataFrame:

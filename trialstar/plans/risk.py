@@ -30,15 +30,17 @@ from trialstar.functions import is_active
 COMPLETED = ("COMPLETED",)
 STOPPED_EARLY = ("TERMINATED", "WITHDRAWN")
 CATEGORICAL = ("study_type", "allocation", "intervention_model", "primary_purpose", "masking",
-               "sex", "lead_sponsor_class", "enrollment_type")
+               "sex", "lead_sponsor_class")
 FLAGS = ("healthy_volunteers", "has_dmc", "is_fda_regulated_drug", "is_fda_regulated_device",
          "has_expanded_access")
 COUNTS = ("num_sponsors", "num_conditions", "num_interventions", "num_sites",
           "num_collaborators")
 HOLDOUT_PERCENT = 20
+# Enrollment is left out: a finished study reports the number it reached, an active one its
+# plan, so count and type tell how the study ended.
 # Study columns the features read: a narrow pick of the latest committed version.
 STUDY_COLUMNS = ("nct_id", "overall_status", *[c for c in CATEGORICAL if c != "lead_sponsor_class"],
-                 *FLAGS, "enrollment_count", "minimum_age_years", "maximum_age_years")
+                 *FLAGS, "minimum_age_years", "maximum_age_years")
 
 
 def study_features(studies: DataFrame, facts: dict[str, DataFrame],
@@ -69,9 +71,6 @@ def study_features(studies: DataFrame, facts: dict[str, DataFrame],
         *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c)
           for c in CATEGORICAL if c != "lead_sponsor_class"],
         *[F.coalesce(F.col(c), F.lit(False)).cast("double").alias(c) for c in FLAGS],
-        F.log1p(F.greatest(F.coalesce(F.col("enrollment_count"), F.lit(0)), F.lit(0)))
-        .cast("double").alias("log_enrollment"),
-        F.col("enrollment_count").isNull().cast("double").alias("enrollment_missing"),
         F.coalesce(F.col("minimum_age_years"), F.lit(0)).cast("double").alias("minimum_age"),
         F.coalesce(F.col("maximum_age_years"), F.lit(100)).cast("double").alias("maximum_age"),
     )
@@ -101,8 +100,7 @@ def _pipeline(reg_param: float) -> Pipeline:
                             handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats],
                             outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep")
-    numeric = [*FLAGS, "log_enrollment", "enrollment_missing", "minimum_age", "maximum_age",
-               *COUNTS]
+    numeric = [*FLAGS, "minimum_age", "maximum_age", *COUNTS]
     assembler = VectorAssembler(inputCols=[*numeric, *[f"{c}_vec" for c in cats]],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
