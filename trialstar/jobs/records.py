@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialstar.jobs.params import RUN_TS
 from trialstar.plans import normalize, records
 from trialstar.sources import registry, storage
+from trialstar.sources.conform import conform_frame, misfit_fields
+from trialstar.sources.schemas import REGISTRY_PAGES
 from trialstar.sources.warehouse import Warehouse
 
 SCAN_PATHS = {
@@ -82,6 +86,30 @@ def normalize_study_sites(spark: SparkSession, root: str, run_ts: datetime = RUN
     return normalize.normalize_study_sites(_pages(spark, root), run_ts)
 
 
+def shard_misfits(spark: SparkSession, root: str, out: str | None = None,
+                  tables: tuple[str, ...] = ("shards_a", "shards_b", "shards_c")) -> DataFrame:
+    """Take over other extractors' shards and report every field that does not fit.
+
+    Records that fit are written to ``<out>/landed`` under the declared schema; records
+    with a misfit are written as they are to ``<out>/quarantine/<table>``.
+    """
+    wh = Warehouse(spark, root)
+    out = out or storage.new_work_dir(spark, "shards")
+    declared = REGISTRY_PAGES["studies"].dataType["protocolSection"].dataType
+    reports = []
+    for name in tables:
+        rows = wh.table(name)
+        section = rows.schema["studies"].dataType["protocolSection"].dataType
+        checked = rows.withColumn("_misfits", misfit_fields(F.col("studies.protocolSection"), section, declared))
+        good = conform_frame(checked.where(F.size("_misfits") == 0).drop("_misfits"), REGISTRY_PAGES)
+        good.write.mode("append").parquet(f"{out}/landed")
+        checked.where(F.size("_misfits") > 0).write.parquet(f"{out}/quarantine/{name}")
+        kept_apart = spark.read.parquet(f"{out}/quarantine/{name}")
+        reports.append(kept_apart.select(F.lit(name).alias("source_table"), "ingest_date", "run_id", "page_no", "pos",
+                                         F.explode("_misfits").alias("field")).distinct())
+    return reduce(DataFrame.unionByName, reports)
+
+
 def latest_study_versions(spark: SparkSession, root: str) -> DataFrame:
     return records.latest_versions(records.record_versions(_pages(spark, root)))
 

@@ -7,19 +7,23 @@ declared-schema read fails on such files, and so does schema merging.
 Here the shard files are grouped by their own schema, each group is read
 as it is, converted column by column into the declared schema with
 built-in expressions (``try_cast`` for leaves, rebuilt structs, ``transform``
-over arrays), and the groups are unioned.  Values that cannot convert become
-NULL, fractional numbers included where the declared type is integral; fields the declared schema lacks are dropped, fields a shard lacks are
-NULL.
+over arrays), and the groups are unioned.  Fields the declared schema lacks are
+dropped, fields a shard lacks are NULL.  A value that does not fit its declared
+type becomes NULL too; :func:`misfit_fields` names these fields, so that their
+records can be reported and kept apart.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -27,6 +31,7 @@ from pyspark.sql.types import (
     IntegralType,
     MapType,
     NullType,
+    StringType,
     StructType,
 )
 
@@ -55,10 +60,51 @@ def conform_column(c: Column, source: DataType, target: DataType) -> Column:
         return F.transform(c, lambda x: conform_column(x, source.elementType, target.elementType))
     if isinstance(target, MapType) or isinstance(source, (StructType, ArrayType, MapType)):
         return F.lit(None).cast(target)
+    return F.when(_leaf_fits(c, source, target), c.try_cast(target))
+
+
+def _leaf_fits(c: Column, source: DataType, target: DataType) -> Column:
+    """Whether a value that is not NULL keeps its meaning as ``target``."""
+    if isinstance(target, StringType):
+        return F.lit(True)
+    if isinstance(target, BooleanType) and isinstance(source, StringType):
+        return F.lower(c).isin("true", "false", "1", "0")
     if isinstance(target, IntegralType) and isinstance(source, (DoubleType, FloatType, DecimalType)):
         # A count written as 120.0 is 120; a fractional value is no count.
-        return F.when(c == F.floor(c), c.try_cast(target))
-    return c.try_cast(target)
+        return (c == F.floor(c)) & (c >= -(2.0**63)) & (c < 2.0**63) & c.try_cast(target).isNotNull()
+    if isinstance(target, IntegralType) and isinstance(source, StringType):
+        return c.rlike(r"\A-?[0-9]+\z") & c.try_cast(target).isNotNull()
+    return c.try_cast(target).isNotNull()
+
+
+def _misfits(c: Column, source: DataType, target: DataType, path: str) -> list[tuple[str, Column]]:
+    """``(path, condition)`` for every field below ``c`` that can lose its value."""
+    if source == target or isinstance(source, NullType):
+        return []
+    if isinstance(source, StructType) and isinstance(target, StructType):
+        have = {f.name: f.dataType for f in source.fields}
+        return [m for f in target.fields if f.name in have for m in _misfits(
+            c.getField(f.name), have[f.name], f.dataType, f"{path}.{f.name}" if path else f.name)]
+    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
+        # Nothing is known of the element yet; the conditions are built inside the lambda.
+        if not _misfits(F.lit(None), source.elementType, target.elementType, ""):
+            return []
+        return [(path, F.exists(c, lambda x: reduce(or_, (
+            F.coalesce(bad, F.lit(False)) for _, bad in _misfits(x, source.elementType, target.elementType, "")))))]
+    if isinstance(target, StringType) and not isinstance(source, (StructType, ArrayType, MapType)):
+        return []
+    if isinstance(source, (StructType, ArrayType, MapType)) or isinstance(target, (StructType, ArrayType, MapType)):
+        return [(path, c.isNotNull())]
+    return [(path, c.isNotNull() & ~_leaf_fits(c, source, target))]
+
+
+def misfit_fields(c: Column, source: DataType, target: DataType) -> Column:
+    """The dotted paths below ``c`` whose values would be lost in conversion, as an array.
+
+    A list counts as one field.
+    """
+    found = [F.when(bad, F.lit(path)) for path, bad in _misfits(c, source, target, "")]
+    return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
 
 
 def conform_frame(df: DataFrame, schema: StructType) -> DataFrame:
