@@ -30,12 +30,24 @@ def plain_removals(docs, least_words):
     return out
 
 
-def test_parts_cover_the_text():
+def test_units_cover_the_text():
     rng = random.Random(1)
-    for content in ["", " ", "a", "One. Two!? 3.5\n\n x", text(rng, 30), sentence(rng, 400), "x " * 300]:
-        parts = list(passages.sentences(content))
-        assert "".join(content[a:b] for a, b, _ in parts) == content
-        assert [w for _, _, ws in parts for w in ws] == content.lower().split()
+    for content in [text(rng, 30), sentence(rng, 400), "x " * 300, f"\n  {text(rng, 9)}\n\n{text(rng, 9)} ", "a b " * 99]:
+        spans = [(a, b) for _, a, b in passages.units(content, 20)]
+        assert passages.merged(spans) == [(0, len(content))]
+        assert all(len(content[a:b].split()) >= 20 for a, b in spans)
+    assert not [u for content in ("", " ", "a", "one two. " * 9, None) for u in passages.units(content, 20)]
+
+
+def test_passages_of_fifty_words_are_found_anywhere():
+    rng = random.Random(4)
+    found = 0
+    for _ in range(400):
+        passage = " ".join(text(rng, 9).split()[:55])
+        first, second = ({d for d, _, _ in passages.units(f"{text(rng, 4)} {sentence(rng, n)[:-1]} {passage} {text(rng, 4)}", 20)}
+                         for n in (3, 7))
+        found += bool(first & second)
+    assert found >= 396
 
 
 def test_long_sentences_are_cut_alike_anywhere():

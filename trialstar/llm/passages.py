@@ -1,9 +1,9 @@
 """Remove passages that earlier documents already hold, by hashing units of text.
 
-Texts are cut where lines and sentences end.  Passages are often pasted into the
-middle of a line, so whole lines alone would miss them.  A sentence that runs
-very long is cut further, after words that a hash of their surroundings picks;
-the same words are therefore cut at the same places wherever they stand.
+Texts are cut where lines end.  Passages are often pasted into the middle of a
+line, so whole lines alone would miss them: lines are cut further, after words
+that a hash of their surroundings picks.  The same words are therefore cut at the
+same places wherever they stand.
 
 A unit begins at every cut and runs on, over as many cuts as it takes, until it has
 ``LEAST_WORDS`` words.  Units are normalised, and their digests are grouped over the
@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,62 +28,44 @@ from trialstar.llm.tables import slices, stored, with_columns
 
 #: Words that a repeated unit has at least; shorter repetitions are ordinary language.
 LEAST_WORDS = 20
-#: Sentences of more words are cut after words whose hash is the least of so many neighbours.
-LONG_SENTENCE, NEIGHBOURS = 24, 8
-_ENDS = re.compile(r"[.!?]+\s+|\n\s*")
+#: A line is cut after each word whose hash is the least among so many words on either side.
+NEIGHBOURS = 4
+#: Longer parts are cut evenly; a word repeated over and over makes such.
+LONG_PART = 40
 _WORD = re.compile(r"\S+\s*")
 
 
-def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and lower-case words of each sentence; the parts cover the text without gaps."""
-    start = 0
-    for end in [*(m.end() for m in _ENDS.finditer(text)), len(text)]:
-        if end == start:
-            continue
-        words = text[start:end].lower().split()
-        if len(words) <= LONG_SENTENCE:
-            yield start, end, words
-        else:
-            yield from _parts(text, start, end)
-        start = end
-
+def cuts(words: list[str]) -> list[int]:
+    """Numbers of the words that a part begins with, and the count of words at the end.
 
-def _parts(text: str, start: int, end: int) -> Iterator[tuple[int, int, list[str]]]:
-    found = list(_WORD.finditer(text, start, end))
-    words = [m[0].strip().lower() for m in found]
-    hashes = [crc32(w.encode()) for w in words]
-    first = 0
-    for i in range(NEIGHBOURS, len(words) - NEIGHBOURS):
-        around = hashes[i - NEIGHBOURS:i + NEIGHBOURS + 1]
-        if hashes[i] == min(around) and around.count(hashes[i]) == 1:
-            yield start, found[i].end(), words[first:i + 1]
-            start, first = found[i].end(), i + 1
-    yield start, end, words[first:]
+    ``words`` come with the white space that follows them.
+    """
+    found = {0, len(words), *(i for i, w in enumerate(words, 1) if "\n" in w)}
+    if len(words) > 2 * NEIGHBOURS:
+        hashes = np.array([crc32(w.rstrip().lower().encode()) for w in words])
+        around = np.lib.stride_tricks.sliding_window_view(hashes, 2 * NEIGHBOURS + 1)
+        found.update((np.flatnonzero(around.argmin(1) == NEIGHBOURS) + NEIGHBOURS + 1).tolist())
+    even = [i for a, b in pairwise(sorted(found)) if b - a > LONG_PART for i in range(a, b, LEAST_WORDS)]
+    return sorted(found.union(even))
 
 
 def units(text: str | None, least_words: int) -> Iterator[tuple[bytes, int, int]]:
     """Digest, start and end of the unit that begins at each cut and has enough words.
 
-    One more unit ends with the text, so that the last sentences belong to some unit too.
+    One more unit ends with the text, so that the last words belong to some unit too.
     """
-    parts = list(sentences(text or ""))
-
-    def digest(first: int, last: int) -> tuple[bytes, int, int]:
-        line = " ".join([w for _, _, words in parts[first:last] for w in words])
-        return xxh3_128_digest(line), parts[first][0], parts[last - 1][1]
-
-    last, count, ended = 0, 0, 0
-    for first, (_, _, words) in enumerate(parts):
-        while count < least_words and last < len(parts):
-            count += len(parts[last][2])
-            last += 1
-        if count < least_words:
-            if first and ended < len(parts):
-                yield digest(first - 1, len(parts))
-            return
-        yield digest(first, last)
-        ended = last
-        count -= len(words)
+    words = _WORD.findall(text or "")
+    if len(words) < least_words:
+        return
+    at = np.array(cuts(words))
+    stop = np.searchsorted(at, at + least_words)
+    spans = [(int(at[i]), int(at[j])) for i, j in enumerate(stop) if j < len(at)]
+    if spans[-1][1] < len(words):
+        spans.append((spans[-1][0], len(words)))
+    plain = [w.rstrip().lower() for w in words]
+    ends = np.cumsum([len(text) - sum(map(len, words)), *map(len, words)]).tolist()
+    for first, last in spans:
+        yield xxh3_128_digest(" ".join(plain[first:last])), ends[first] if first else 0, ends[last]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
