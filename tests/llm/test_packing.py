@@ -37,7 +37,7 @@ def test_word_by_word_ids_equal_whole_text_ids(path):
     texts = ["", " ", "Don't stop, it's 12.5%... <|endoftext|> a<|startoftext|>b <b>x</b>", "École, ÉTÉ! ΣΑΣ ΟΔΟΣ.",
              "été é, İstanbul ñ.", "a\tb\r\nc d e\x1cf\x85g", "x" * 3_000, "它 是 ok_ok --",
              "I'LL we'Re 'S 's. it'", "́ a̸= ≠ 1́."]
-    letters = "aBé'.,!? \n1<|Σ́ß"
+    letters = "aBéİ'.,!? \n1<|Σ́ß"
     texts += ["".join(rng.choices(letters, k=60)) for _ in range(300)]
     encoder = packing.TextEncoder(tokenizer)
     for text in texts * 2:

@@ -62,7 +62,7 @@ class TextEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
         # Marks after a letter are tokens of their own, unless "<" begins a special token.
-        if stem and stem[-1].isalpha() and "<" not in word:
+        if stem and stem[-1].lower().isalpha() and "<" not in word:
             ids = self._stem(stem) + (self._stem(word[len(stem):]) if len(stem) < len(word) else b"")
         else:
             ids = self._encode(word)
