@@ -10,6 +10,7 @@ from trialstar.jobs.params import RUN_TS
 from trialstar.operators import quality as q
 from trialstar.plans import marts
 from trialstar.plans.quality import RULES, cardinality_violations
+from trialstar.sources import schemas
 from trialstar.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,12 @@ def mart_tables(staging: marts.Staging, run_ts: datetime = RUN_TS) -> dict[str,
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return mart_tables(Warehouse(spark, root).staging)
+    """The marts with no more study columns than the rules test, so long texts are never read."""
+    staging = Warehouse(spark, root).staging
+    tested = {c for r in RULES if r.model == "dim_studies" for c in r.columns}
+    studies = marts.dim_studies(staging.tables["studies"], staging.batches, RUN_TS,
+                                sorted(tested & set(schemas.STUDIES.fieldNames())))
+    return mart_tables(staging) | {"dim_studies": studies}
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -24,14 +24,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def load_audit(tables: Mapping[str, DataFrame], batches: DataFrame) -> DataFrame:
     """Per staging table and batch: rows, distinct keys, duplicate rows, batch status.
 
-    Whole rows are grouped once; the per-batch counts then read the much
-    smaller grouped result.
+    Rows are told apart by key and a 64-bit hash of all columns, so long texts
+    are read but never shuffled.  The hash skips NULLs, hence the flags beside the values.
     """
     parts = []
     for name, df in tables.items():
         cols = schemas.staged(schemas.STAGING[name]).fieldNames()
         key = cols[0]
-        grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        row = F.xxhash64(*cols, *[F.isnull(c) for c in cols]).alias("_row")
+        grouped = df.groupBy("batch_id", key, row).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.groupBy("batch_id").agg(
             F.sum("_n").cast("bigint").alias("n_rows"),
             F.count_distinct(key).alias("n_keys"),

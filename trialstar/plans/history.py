@@ -76,25 +76,39 @@ def _as_of(versions: DataFrame, cuts: DataFrame) -> DataFrame:
     return current.join(F.broadcast(cuts), "snapshot_date", "inner")
 
 
+def _link_changes(versions: DataFrame, kind: str) -> DataFrame:
+    """``(study_key, snapshot_date, <count>)``: how a study's links of one kind change on a date.
+
+    A link adds one on the date it becomes current and takes one away on the date it ends.
+    """
+    first, last = utc_date("etl_created_at"), utc_date("next_ts")
+    changes = F.array(F.struct(first.alias("snapshot_date"), F.lit(1).alias("change")),
+                      F.struct(last.alias("snapshot_date"), F.lit(-1).alias("change")))
+    return (versions.where(F.col("next_ts").isNull() | (last > first))
+            .select("study_key", F.inline(changes)).where("snapshot_date is not null")
+            .groupBy("study_key", "snapshot_date").agg(F.sum("change").alias(COUNT_COLUMNS[kind])))
+
+
 def snapshot_history(staging: Staging) -> DataFrame:
-    """One study snapshot per load date, as of the last committed batch of that date."""
+    """One study snapshot per load date, as of the last committed batch of that date.
+
+    Link counts are running sums of their changes, so a link costs two rows however many
+    load dates it is current for.
+    """
     cuts = load_cutoffs(staging)
-    key_cols = ["snapshot_date", "cut_ts"]
     studies = _as_of(
         _versions(committed(staging.tables["studies"], staging.batches), "study_key",
                   SNAPSHOT_STUDY_COLUMNS), cuts)
-    tagged = None
+    rows = studies.withColumn("_study", F.lit(True))
     for kind, link in LINKS.items():
-        current = _as_of(
-            _versions(committed(staging.tables[link.staging], staging.batches), link.key,
-                      [link.key, "study_key"]), cuts,
-        ).select(*key_cols, "study_key", F.lit(kind).alias("_kind"))
-        tagged = current if tagged is None else tagged.unionByName(current)
-    counts = tagged.groupBy(*key_cols, "study_key").agg(
-        *[F.count_if(F.col("_kind") == kind).alias(name) for kind, name in COUNT_COLUMNS.items()]
-    )
+        versions = _versions(committed(staging.tables[link.staging], staging.batches), link.key,
+                             [link.key, "study_key"])
+        rows = rows.unionByName(_link_changes(versions, kind), allowMissingColumns=True)
+    so_far = Window.partitionBy("study_key").orderBy("snapshot_date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumns({c: F.sum(c).over(so_far) for c in COUNT_COLUMNS.values()}).where("_study")
     day = F.col("snapshot_date")
-    return studies.join(counts, [*key_cols, "study_key"], "left").select(
+    return counted.select(
         snapshot_key(day, F.col("study_key")).alias("snapshot_key"),
         date_key(day).alias("snapshot_date_key"),
         "study_key", "overall_status", "enrollment_count",

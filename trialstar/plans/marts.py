@@ -27,6 +27,9 @@ from trialstar.sources import schemas
 from trialstar.sources.staging import committed
 
 LATEST = ("etl_created_at", "batch_id")
+# Staging columns that the derived columns of the study dimension are made from.
+DERIVED_FROM = ("overall_status", "start_date", "completion_date", "enrollment_count",
+                "minimum_age_years", "maximum_age_years")
 
 
 @dataclass(frozen=True)
@@ -105,10 +108,17 @@ def study_flags(stg_studies: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def dim_studies(stg_studies: DataFrame, batches: DataFrame, run_ts: datetime) -> DataFrame:
-    """Study dimension with activity flag, month dates, enrollment band and age group."""
+def dim_studies(stg_studies: DataFrame, batches: DataFrame, run_ts: datetime,
+                columns: list[str] | None = None) -> DataFrame:
+    """Study dimension with activity flag, month dates, enrollment band and age group.
+
+    With ``columns``, only these of the staging columns are read and returned, besides those
+    that the derived columns need.
+    """
     ts = F.lit(run_ts).cast("timestamp")
-    return study_versions(stg_studies, batches).withColumns(
+    if columns is not None:
+        columns = sorted({*columns, *DERIVED_FROM})
+    studies = study_versions(stg_studies, batches, columns).withColumns(
         {
             "is_active": is_active("overall_status"),
             "start_date_parsed": month_start("start_date"),
@@ -118,7 +128,8 @@ def dim_studies(stg_studies: DataFrame, batches: DataFrame, run_ts: datetime) ->
             "dbt_created_at": ts,
             "dbt_updated_at": ts,
         }
-    ).select(*DIM_STUDIES_COLUMNS)
+    )
+    return studies.select(*[c for c in DIM_STUDIES_COLUMNS if c in studies.columns])
 
 
 def dim_sponsors(stg_sponsors: DataFrame, batches: DataFrame) -> DataFrame:

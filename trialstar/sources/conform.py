@@ -16,6 +16,7 @@ records can be reported and kept apart.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
@@ -37,6 +38,9 @@ from pyspark.sql.types import (
 
 from trialstar.sources import storage
 
+#: Footers that are read at a time when shards are grouped by their schema.
+FOOTER_READERS = 32
+
 
 def conform_column(c: Column, source: DataType, target: DataType) -> Column:
     """``c`` (of type ``source``) as ``target``, field by field."""
@@ -128,14 +132,15 @@ def _reader(spark: SparkSession, root: str):
 def shard_groups(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """Parquet files under ``root`` (a folder or one file) grouped by their own schema.
 
-    Only footers are read, no data.
+    Only footers are read, no data, and ``FOOTER_READERS`` of them at a time.
     """
     groups: dict[str, list[str]] = defaultdict(list)
-    for path in storage.list_files_recursive(spark, root):
-        name = path.rsplit("/", 1)[1]
-        if name.startswith(("_", ".")) or not name.endswith(".parquet"):
-            continue
-        groups[_reader(spark, root).parquet(path).schema.json()].append(path)
+    names = ((path, path.rsplit("/", 1)[1]) for path in storage.list_files_recursive(spark, root))
+    paths = [p for p, name in names if name.endswith(".parquet") and not name.startswith(("_", "."))]
+    reader = _reader(spark, root)
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        for path, found in zip(paths, pool.map(lambda p: reader.parquet(p).schema.json(), paths), strict=True):
+            groups[found].append(path)
     return dict(groups)
 
 
