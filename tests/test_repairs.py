@@ -117,3 +117,23 @@ def test_facts_loaded_in_two_steps_equal_their_definition(spark):
     versions = store.table("fact_study_site").versions()
     model.load_fact(store, staging, marts.LINKS["site"])
     assert store.table("fact_study_site").versions() == versions
+
+
+def test_a_batch_loaded_again_under_its_old_stamp_reaches_the_facts(spark):
+    store = StagingStore(spark, storage.new_work_dir(spark, "again"))
+    facts = MartStore(spark, storage.new_work_dir(spark, "again-marts"))
+    stamp = datetime(2025, 1, 1)
+
+    def load(batch, attempts, *keys):
+        rows = spark.createDataFrame([(k, "s", k, stamp.replace(day=batch)) for k in keys],
+                                     "study_condition_key string, study_key string, condition_key string, "
+                                     "etl_created_at timestamp")
+        store.write_batch({"study_conditions": rows}, batch)
+        store.record(batch, "x", stamp, stamp, "SUCCESS", attempts)
+        model.load_facts(facts, store.staging())
+        return sorted(r.study_condition_key for r in facts.read("fact_study_condition").collect())
+
+    assert load(1, 1, "a", "b") == ["a", "b"]
+    assert load(2, 1, "c") == ["a", "b", "c"]
+    assert load(1, 2, "a", "d") == ["a", "c", "d"]
+    assert load(3, 1, "e") == ["a", "c", "d", "e"]

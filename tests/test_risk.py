@@ -45,6 +45,10 @@ def test_planted_signal_is_found_on_held_out_studies(spark):
     hi = scored.where(F.col("lead_sponsor_class") == "INDUSTRY").agg(F.avg("termination_risk"))
     lo = scored.where(F.col("lead_sponsor_class") == "OTHER").agg(F.avg("termination_risk"))
     assert hi.first()[0] > lo.first()[0]
+    weights = model.weights(model.score(features))
+    assert weights["lead_sponsor_class_vec_INDUSTRY"] > 0 > weights["num_sites"]
+    reasons = scored.where(F.col("lead_sponsor_class") == "INDUSTRY").first().reasons
+    assert reasons[0].feature == "lead_sponsor_class_vec_INDUSTRY" and len(reasons) <= risk.REASONS
 
 
 def test_enrollment_that_tells_the_outcome_is_ignored(spark):

@@ -4,7 +4,9 @@ Everything is read from committed staging batches.  Dimensions are small
 relative to staging and are rebuilt whole each run.  Facts grow with every
 load, so they are loaded incrementally: only committed link rows stamped
 after the fact's high-water mark are read, reduced to the latest row per
-link key and merged into the stored fact by key.  The snapshot gets the run
+link key and merged into the stored fact by key.  A batch that was loaded
+again since the last model run may lie before the mark and may have lost rows,
+so the facts are then built anew from all committed rows.  The snapshot gets the run
 date's rows only when that date is later than every stored one, so reruns
 and backdated runs add nothing.
 """
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 
 from trialstar.operators.incremental import incremental_filter, latest_delta, mark_of
 from trialstar.plans import marts
-from trialstar.sources.staging import committed
+from trialstar.sources import storage
+from trialstar.sources.staging import COMMITTED, committed
 from trialstar.sources.tables import MartStore
 
 DIMENSIONS = ("dim_studies", "dim_sponsors", "dim_conditions", "dim_interventions", "dim_sites")
@@ -40,6 +43,34 @@ def load_fact(store: MartStore, staging: marts.Staging, link: marts.Link) -> Dat
     return table.upsert(delta, link.key)
 
 
+def _loaded_batches(staging: marts.Staging) -> DataFrame:
+    """``(batch_id, attempts)`` of every committed batch, fixed as the load log has it now."""
+    storage.ensure_checkpoint_root(staging.batches.sparkSession)
+    return (staging.batches.where(F.col("status") == COMMITTED).groupBy("batch_id")
+            .agg(F.max("attempts").alias("attempts")).checkpoint())
+
+
+def _loaded_again(batches: DataFrame, known: DataFrame | None) -> bool:
+    """Whether a batch was started more often than when it was last ``known``."""
+    if known is None:
+        return False
+    before = known.withColumnRenamed("attempts", "before")
+    return not batches.join(before, "batch_id").where("attempts > before").isEmpty()
+
+
+def load_facts(store: MartStore, staging: marts.Staging) -> None:
+    """Bring all link facts up to date, incrementally unless a batch was loaded again."""
+    known = store.table("loaded_batches")
+    batches = _loaded_batches(staging)
+    again = _loaded_again(batches, known.read())
+    for kind, link in marts.LINKS.items():
+        if again:
+            store.table(link.fact).write(staging.fact(kind))
+        else:
+            load_fact(store, staging, link)
+    known.write(batches)
+
+
 def snapshot_rows(store: MartStore, snapshot_date: date, run_ts: datetime) -> DataFrame:
     """The day's snapshot from the stored study dimension and link facts."""
     studies = store.read("dim_studies").select(*marts.SNAPSHOT_STUDY_COLUMNS)
@@ -55,8 +86,7 @@ def build_marts(store: MartStore, staging: marts.Staging, snapshot_date: date,
     """
     for name, df in staging.dimensions(run_ts).items():
         store.table(name).write(df)
-    for link in marts.LINKS.values():
-        load_fact(store, staging, link)
+    load_facts(store, staging)
     snap = store.snapshot
     day_key = int(snapshot_date.strftime("%Y%m%d"))
     if snap.append(snapshot_rows(store, snapshot_date, run_ts), day_key):
@@ -70,4 +100,4 @@ def mart_tables(store: MartStore) -> dict[str, DataFrame]:
     return {n: store.read(n) for n in names}
 
 
-__all__ = ["DIMENSIONS", "build_marts", "fact_delta", "load_fact", "mart_tables", "snapshot_rows"]
+__all__ = ["DIMENSIONS", "build_marts", "fact_delta", "load_fact", "load_facts", "mart_tables", "snapshot_rows"]

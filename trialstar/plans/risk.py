@@ -36,6 +36,8 @@ FLAGS = ("healthy_volunteers", "has_dmc", "is_fda_regulated_drug", "is_fda_regul
 COUNTS = ("num_sponsors", "num_conditions", "num_interventions", "num_sites",
           "num_collaborators")
 HOLDOUT_PERCENT = 20
+# How many features are named as reasons for a study's risk.
+REASONS = 3
 # Enrollment is left out: a finished study reports the number it reached, an active one its
 # plan, so count and type tell how the study ended.
 # Study columns the features read: a narrow pick of the latest committed version.
@@ -115,6 +117,12 @@ class RiskModel:
     n_train: int
     n_holdout: int
 
+    def weights(self, scored: DataFrame) -> dict[str, float]:
+        """Each feature's weight by name, in vector order; positive ones predict an early stop."""
+        groups = scored.schema["features"].metadata["ml_attr"]["attrs"].values()
+        names = [a["name"] for a in sorted((a for g in groups for a in g), key=lambda a: a["idx"])]
+        return dict(zip(names, self.model.stages[-1].coefficients.toArray().tolist(), strict=True))
+
     def score(self, features: DataFrame) -> DataFrame:
         """Features plus ``termination_risk``, the fitted probability of stopping early."""
         scored = self.model.transform(features)
@@ -138,12 +146,22 @@ def fit(features: DataFrame, reg_param: float = 0.01) -> RiskModel:
     return RiskModel(model, auc, n_train, n_test)
 
 
+def _reasons(scored: DataFrame, weights: dict[str, float]) -> F.Column:
+    """The features that raise a study's risk most, each with what it adds to the log-odds."""
+    named = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(w).alias("weight"))
+                      for n, w in weights.items()])
+    effects = F.zip_with(vector_to_array("features"), named, lambda x, w: F.struct(
+        (x * w["weight"]).alias("effect"), w["feature"].alias("feature")))
+    raising = F.filter(effects, lambda e: e["effect"] > 0)
+    return F.slice(F.sort_array(raising, asc=False), 1, REASONS)
+
+
 def score_active(risk: RiskModel, features: DataFrame) -> DataFrame:
-    """Active studies with their termination risk and the model's held-out AUC."""
-    active = features.where(is_active("overall_status"))
-    return risk.score(active).select(
+    """Active studies with their termination risk, its main reasons and the held-out AUC."""
+    scored = risk.score(features.where(is_active("overall_status")))
+    return scored.select(
         "study_key", "nct_id", "overall_status", "lead_sponsor_class", "study_type",
-        "termination_risk",
+        "termination_risk", _reasons(scored, risk.weights(scored)).alias("reasons"),
         F.lit(risk.holdout_auc).cast("double").alias("model_holdout_auc"),
     )
 
