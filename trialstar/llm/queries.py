@@ -8,7 +8,18 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialstar.llm import decontaminate, language, nearest, packing, passages, pseudonyms, quality, simhash, url_filter
+from trialstar.llm import (
+    decontaminate,
+    language,
+    nearest,
+    packing,
+    passages,
+    pseudonyms,
+    quality,
+    quality_rules,
+    simhash,
+    url_filter,
+)
 from trialstar.sources.warehouse import Warehouse
 
 #: What the crawl takes and leaves by site, whatever the vocabulary says.
@@ -100,3 +111,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality.scores(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep or drop every document by the default thresholds, with the counts behind the verdict."""
+    return quality_rules.judge(Warehouse(spark, root).table("documents"))
