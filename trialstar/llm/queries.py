@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.llm import (
+    alignment,
     decontaminate,
     language,
     nearest,
@@ -116,3 +117,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Keep or drop every document by the default thresholds, with the counts behind the verdict."""
     return quality_rules.judge(Warehouse(spark, root).table("documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document; both are found by the variable TOKENIZER_DIR."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_documents(Warehouse(spark, root).table("documents"),
+                                     os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
