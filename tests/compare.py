@@ -35,6 +35,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
+    if isinstance(v, dict):
+        return [_norm(x) for x in v.values()]
+    if isinstance(v, tuple):
+        return [_norm(x) for x in v]
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import time
+
+import pytest
 
 from tests.compare import spark_rows
 from trialstar.sources import pages, storage
@@ -77,3 +80,46 @@ def test_stream_lands_the_same_rows(spark):
     b = pages.read_landed(spark, stream_out).select(*cols)
     assert a.count() == b.count() == len(EXPECTED)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_every_page_lands_once_whatever_its_file_time(spark):
+    root, out, checkpoint = (storage.new_work_dir(spark, n) for n in ("late-files", "landed", "ckpt"))
+
+    def page(day: str, number: int, study: str, days_old: int) -> None:
+        doc = {"studies": [{"protocolSection": {"identificationModule": {"nctId": study}}}]}
+        _write(root, day, "run-a", number, json.dumps(doc))
+        at = time.time() - 86_400 * days_old
+        os.utime(os.path.join(root.replace("file:", ""), day, "run-a", f"{number}.json"), (at, at))
+
+    def landed():
+        return sorted(r.nct_id for r in pages.landed_summary(pages.read_landed(spark, out)).collect())
+
+    page("2025-10-01", 1, "N1", 40)
+    page("2025-10-02", 2, "N2", 0)
+    pages.ingest_pages(spark, root, out, checkpoint)
+    page("2025-10-01", 3, "N3", 90)      # comes late with an old time
+    page("2025-10-01", 1, "again", 60)   # taken before, rewritten with another old time
+    page("2025-10-02", 2, "again", -1)   # taken before, rewritten now
+    pages.ingest_pages(spark, root, out, checkpoint)
+    assert landed() == ["N1", "N2", "N3"]
+    page("2025-10-03", 4, "N4", 10)
+    pages.ingest_pages(spark, root, out, storage.new_work_dir(spark, "ckpt-after-loss"))
+    assert landed() == ["N1", "N2", "N3", "N4"]
+    assert pages.taken_pages(spark, out).count() == 4
+
+
+def test_a_run_stopped_before_its_record_lands_no_page_twice(spark, monkeypatch):
+    root, out, checkpoint = _pages(spark), storage.new_work_dir(spark, "landed"), storage.new_work_dir(spark, "ckpt")
+    write = pages._write_landed
+
+    def stopped(*args) -> None:
+        write(*args)
+        raise RuntimeError("stopped midway")
+
+    monkeypatch.setattr(pages, "_write_landed", stopped)
+    with pytest.raises(Exception, match="stopped midway"):
+        pages.ingest_pages(spark, root, out, checkpoint)
+    assert pages.read_landed(spark, out).count() == len(EXPECTED)
+    monkeypatch.undo()
+    pages.ingest_pages(spark, root, out, checkpoint)
+    assert pages.read_landed(spark, out).count() == len(EXPECTED)

@@ -75,6 +75,13 @@ OPTIONAL = {
     "run_quality_checks": loads.run_quality_checks,
     "keyed_upsert": loads.keyed_upsert,
     "append_new_columns": loads.append_new_columns,
+    "vanished_links": history.vanished_links,
+    "run_completeness": records.run_completeness,
+    "load_backlog": records.load_backlog,
+    "eligibility_criteria_items": analytics.eligibility_criteria_items,
+    "study_documents": analytics.study_documents,
+    "competing_studies": analytics.competing_studies,
+    "merge_name_variants": loads.merge_name_variants,
 }
 
 

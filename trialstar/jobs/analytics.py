@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialstar.plans import analytics, marts
+from trialstar.plans import analytics, documents, links, marts
 from trialstar.plans.calendar import dim_date as build_dim_date
 from trialstar.plans.networks import sponsor_components
 from trialstar.sources import storage
@@ -141,3 +141,24 @@ def site_enrollment_capacity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.site_enrollment_capacity(
         s.studies(["overall_status", "enrollment_count"]), s.fact("site"),
         marts.dim_sites(s.tables["sites"], s.batches))
+
+
+def competing_studies(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of active studies after the same patients: one condition, one country, overlapping ages."""
+    s = _s(spark, root)
+    return links.competing_studies(s.studies(links.COMPETITION_COLUMNS), s.fact("condition"),
+                                   marts.dim_sites(s.tables["sites"], s.batches), s.fact("site"))
+
+
+def study_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every study as one nested JSON document, for a search index or an API, and read them back."""
+    s = _s(spark, root)
+    out = out or f"{storage.new_work_dir(spark, 'documents')}/studies"
+    found = documents.study_documents(s.studies(documents.DOCUMENT_COLUMNS), s.facts(), s.entities())
+    found.write.json(out)
+    return spark.read.schema(found.schema).json(out)
+
+
+def eligibility_criteria_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every study's inclusion and exclusion criteria, one row each."""
+    return documents.criteria_items(_s(spark, root).studies(["eligibility_criteria"]))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialstar.plans import audit, history
+from trialstar.plans import audit, history, links
 from trialstar.sources.warehouse import Warehouse
 
 DEFAULT_MARK = datetime(2025, 10, 5, tzinfo=timezone.utc)
@@ -58,3 +58,8 @@ def incremental_filter(spark: SparkSession, root: str,
 
 def key_consistency(spark: SparkSession, root: str) -> DataFrame:
     return audit.key_consistency(Warehouse(spark, root).staging.tables)
+
+
+def vanished_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links in the facts that the latest load of their study no longer lists."""
+    return links.vanished_links(Warehouse(spark, root).staging)

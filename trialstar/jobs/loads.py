@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialstar.jobs.params import NEW_BATCH_ID, RUN_DATE, RUN_TS
 from trialstar.operators import quality as q
 from trialstar.operators.incremental import incremental_filter, latest_delta
-from trialstar.plans import loading, marts, model
+from trialstar.plans import loading, marts, model, variants
 from trialstar.plans.quality import RULES
 from trialstar.sources import storage
 from trialstar.sources.staging import committed
@@ -158,3 +158,9 @@ def append_new_columns(spark: SparkSession, root: str, mark: datetime = UPSERT_M
     table = VersionedTable(spark, f"{_out(spark, out, 'upsert')}/{link.fact}")
     table.write(target)
     return table.upsert(delta, link.key).select(*link.columns, "batch_id")
+
+
+def merge_name_variants(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the link facts with one key for all spellings of a name; every entity with its canonical one."""
+    s = Warehouse(spark, root).staging
+    return variants.merge_name_variants(s, s.entities(), _out(spark, out, "merged-names"))

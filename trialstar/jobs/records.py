@@ -114,6 +114,17 @@ def latest_study_versions(spark: SparkSession, root: str) -> DataFrame:
     return records.latest_versions(records.record_versions(_pages(spark, root)))
 
 
+def run_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction runs with their missing pages and the page from which to resume."""
+    return records.run_completeness(_pages(spark, root))
+
+
+def load_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Studies never loaded, outdated in the warehouse, or without a landed record."""
+    studies = Warehouse(spark, root).staging.studies(["nct_id", "source_last_updated_date"])
+    return records.load_backlog(latest_study_versions(spark, root), studies)
+
+
 def repeated_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.repeated_pages(_pages(spark, root))
 

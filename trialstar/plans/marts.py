@@ -241,8 +241,11 @@ class Staging:
         return dim_studies(self.tables["studies"], self.batches, run_ts)
 
     def dimensions(self, run_ts: datetime) -> dict[str, DataFrame]:
+        return {"dim_studies": self.dim_studies(run_ts), **self.entities()}
+
+    def entities(self) -> dict[str, DataFrame]:
+        """The dimensions of what studies are linked to."""
         return {
-            "dim_studies": self.dim_studies(run_ts),
             "dim_sponsors": dim_sponsors(self.tables["sponsors"], self.batches),
             "dim_conditions": dim_conditions(self.tables["conditions"], self.batches),
             "dim_interventions": dim_interventions(self.tables["interventions"], self.batches),

@@ -66,3 +66,44 @@ def repeated_pages(pages: DataFrame) -> DataFrame:
     return (page_fp.join(first, ["ingest_date", "run_id", "content"])
             .where(F.col("page_no") > F.col("first_page_no"))
             .select("ingest_date", "run_id", "page_no", "first_page_no", "n_rows"))
+
+
+def run_completeness(pages: DataFrame) -> DataFrame:
+    """Per extraction run: its pages, the missing ones and the page from which to resume.
+
+    Every page stands for itself and asks for the next one, and each run asks for page
+    1.  Numbers that are asked for but not there are where the run broke off, so
+    the first gap is found by two aggregations, without sorting a run's pages.
+    """
+    have = pages.where("page_no >= 1").groupBy("run_id", "page_no").agg(
+        F.bool_or(F.col("next_page_token").isNull()).alias("is_end"))
+    asked = F.explode(F.array(*[
+        F.struct(F.lit(there).alias("is_there"), number.cast("bigint").alias("number"))
+        for there, number in ((True, F.col("page_no")), (False, F.col("page_no") + F.lit(1).cast("bigint")),
+                              (False, F.lit(1)))]))
+    numbers = have.select("run_id", "is_end", asked.alias("n")).groupBy("run_id", "n.number").agg(
+        F.bool_or("n.is_there").alias("is_there"), F.bool_or(F.col("is_end") & F.col("n.is_there")).alias("is_end"))
+    runs = numbers.groupBy("run_id").agg(
+        F.count_if("is_there").alias("n_pages"), F.max(F.when(F.col("is_there"), F.col("number"))).alias("last_page"),
+        F.min(F.when(~F.col("is_there"), F.col("number"))).alias("gap"), F.bool_or("is_end").alias("ended"))
+    missing = F.col("last_page") - F.col("n_pages")
+    complete = (missing == 0) & F.col("ended")
+    return runs.select("run_id", "n_pages", F.col("last_page").cast("int").alias("last_page"),
+                       missing.alias("n_missing"), complete.alias("is_complete"),
+                       F.when(~complete, F.col("gap")).alias("resume_page"))
+
+
+def load_backlog(landed: DataFrame, studies: DataFrame) -> DataFrame:
+    """Landed and loaded versions of every study side by side, and which of them is behind.
+
+    ``landed`` is what :func:`latest_versions` returns; ``studies`` holds the study dimension's
+    ``nct_id`` and ``source_last_updated_date``.
+    """
+    loaded = studies.groupBy("nct_id").agg(F.max(iso_date("source_last_updated_date")).alias("loaded_date"),
+                                           F.lit(True).alias("is_loaded"))
+    both = landed.select("nct_id", F.col("last_update_date").alias("landed_date"), F.lit(True).alias("is_landed")).join(
+        loaded, "nct_id", "full")
+    behind = F.col("landed_date").isNotNull() & F.coalesce(F.col("landed_date") > F.col("loaded_date"), F.lit(True))
+    state = (F.when(F.col("is_loaded").isNull(), "not_loaded").when(F.col("is_landed").isNull(), "not_landed")
+             .when(behind, "outdated").otherwise("current"))
+    return both.select("nct_id", state.alias("state"), "landed_date", "loaded_date")

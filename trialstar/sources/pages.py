@@ -15,13 +15,24 @@ multi-line mode, since a page file is one JSON document.
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialstar.sources import storage
 from trialstar.sources.registry import NCT_ID, with_protocol_fields
 from trialstar.sources.schemas import PAGE_FILE, PROTOCOL, REGISTRY_PAGES
 
 PAGE_GLOB = "*/*/*.json"
+PAGE = ("ingest_date", "run_id", "page_no")
+# A file stream skips files that are a week older than the newest one, and forgets
+# those it took.  Pages come late and keep their old times, so no age counts as old.
+ANY_AGE = "36500d"
+# The record of taken pages lies under the landed shards; readers pass over names with an underscore.
+TAKEN = "_taken"
 PATH_PATTERN = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/([0-9]+)\.json$"
 # A file's open cost far above any split size puts every page file in an
 # input split of its own, so each page is written as one shard.
@@ -45,7 +56,7 @@ def stream_page_files(spark: SparkSession, root: str, max_files_per_trigger: int
     A half-written file stops the stream; a restart after its repair takes it whole.
     """
     reader = (spark.readStream.schema(PAGE_FILE).option("multiLine", "true")
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST").option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _with_file(reader.json(f"{root.rstrip('/')}/{PAGE_GLOB}"))
@@ -60,15 +71,16 @@ def _path_part(i: int) -> Column:
     return F.regexp_extract("_file", PATH_PATTERN, i)
 
 
-def landed_rows(files: DataFrame) -> DataFrame:
-    """One landed row per study element of each page file, in the shard schema.
+def _page() -> list[Column]:
+    """The page that a file holds, as its path says."""
+    return [_path_part(1).cast("date").alias("ingest_date"), _path_part(2).alias("run_id"),
+            _path_part(3).cast("int").alias("page_no")]
 
-    Works the same on a batch read and on a stream of page files.
-    """
+
+def landed_rows(files: DataFrame) -> DataFrame:
+    """One landed row per study element of each page file, in the shard schema."""
     elements = files.select(
-        _path_part(1).cast("date").alias("ingest_date"),
-        _path_part(2).alias("run_id"),
-        _path_part(3).cast("int").alias("page_no"),
+        *_page(),
         F.col("_file_time").alias("fetched_at"),
         F.col("nextPageToken").alias("next_page_token"),
         F.posexplode("studies").alias("pos", "element"),
@@ -85,11 +97,17 @@ def landed_rows(files: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REGISTRY_PAGES.fields])
 
 
+def _write_landed(rows: DataFrame, out: str, load: str) -> None:
+    """Write one load's rows by ingest date; the same load written again replaces itself."""
+    (rows.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingest_date", "load").parquet(out))
+
+
 def land_pages(spark: SparkSession, root: str, out: str) -> None:
     """Land every page file under ``root`` into ``out``: Parquet shards by ingest date.
 
-    Each page file becomes one shard file.  Appends, so landing new page
-    folders later adds their shards next to the earlier ones.  The open-cost
+    Each page file becomes one shard file.  Landing new page folders later adds
+    their shards next to the earlier ones.  The open-cost
     setting that keeps files apart is changed on the session only while the
     write is planned and run; run other jobs of the same session around it.
     """
@@ -97,8 +115,7 @@ def land_pages(spark: SparkSession, root: str, out: str) -> None:
     before = spark.conf.get(key)
     spark.conf.set(key, ONE_FILE_PER_SPLIT)
     try:
-        (landed_rows(read_page_files(spark, root)).write.mode("append")
-         .partitionBy("ingest_date").parquet(out))
+        _write_landed(landed_rows(read_page_files(spark, root)), out, uuid.uuid4().hex)
     finally:
         spark.conf.set(key, before)
 
@@ -112,22 +129,44 @@ def landed_summary(landed: DataFrame) -> DataFrame:
     )
 
 
+def taken_pages(spark: SparkSession, out: str) -> DataFrame:
+    """The pages that :func:`ingest_pages` landed in ``out``, each with the load that took it."""
+    schema = "ingest_date date, run_id string, page_no int, load string"
+    path = f"{out}/{TAKEN}"
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def ingest_pages(spark: SparkSession, root: str, out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
-    """Land the page files not taken yet, then stop.
+    """Land the pages not taken yet, then stop.
+
+    The stream's checkpoint records which files belong to which micro-batch, and
+    ``out`` keeps a record of every page taken.  Neither looks at file
+    times: a page is landed once, however late it comes, how old its file is,
+    how often it is rewritten and whether the checkpoint was lost meanwhile.
 
-    The stream's checkpoint records which files were taken and the Parquet
-    sink's log which micro-batches were written, so a run stopped midway
-    and started again on the same checkpoint neither skips nor repeats a
-    file; a file is never taken twice, even when rewritten.
+    A micro-batch writes its rows first and its pages to the record last, both under
+    a name of its own, so one that was stopped midway replaces what it left.
     """
-    query = (landed_rows(stream_page_files(spark, root, max_files_per_trigger))
-             .writeStream.format("parquet").partitionBy("ingest_date")
-             .option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    def land(files: DataFrame, number: int) -> None:
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        load = f"{stream}-{number}"
+        paged = files.select("*", *[c.alias(f"_{name}") for name, c in zip(PAGE, _page(), strict=True)])
+        known = taken_pages(spark, out).where(F.col("load") != load)
+        same = [F.col(f"_{name}") == F.col(name) for name in PAGE]
+        new = paged.join(known, same, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write_landed(landed_rows(new), out, load)
+            (new.select(*[F.col(f"_{name}").alias(name) for name in PAGE]).coalesce(1)
+             .write.mode("overwrite").parquet(f"{out}/{TAKEN}/load={load}"))
+        finally:
+            new.unpersist()
+
+    query = (stream_page_files(spark, root, max_files_per_trigger).writeStream.foreachBatch(land)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     """Landed shards written by :func:`land_pages` or :func:`ingest_pages`."""
-    return spark.read.schema(REGISTRY_PAGES).parquet(out)
+    return spark.read.schema(REGISTRY_PAGES).parquet(out).select(*REGISTRY_PAGES.fieldNames())

@@ -51,14 +51,23 @@ def json_is_object(text: Column | str) -> Column:
     return json_is_valid(t) & t.rlike(r"^\s*\{")
 
 
+#: What Spark's JSON parser accepts beyond the standard, switched off.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false",
+               "allowNumericLeadingZeros": "false", "allowUnquotedControlChars": "false",
+               "allowBackslashEscapingAnyCharacter": "false", "allowComments": "false"}
+
+
 def json_is_valid(text: Column | str) -> Column:
     """The text is one well-formed JSON value of any kind (object, array, scalar or null).
 
-    Parsers stop after the first value, so the text is judged as the only element of
-    an array: anything before or after the value breaks the array or adds to it.
+    Parsers stop after the first value, so the text is judged as the first element of
+    an array whose second and last one is a number that cannot be in the text, its own hash:
+    anything before or after the value moves or loses that number.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    mark = F.xxhash64(t).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == mark), F.lit(False))
 
 
 def _walk(c: Column, path: str) -> Column:
@@ -70,9 +79,8 @@ def _walk(c: Column, path: str) -> Column:
 def with_protocol_fields(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add one column per ``alias -> dotted path`` under ``protocolSection``.
 
-    The value comes from ``protocol_json`` when the row carries text and that
-    text is a JSON object, else from the nested struct (NULL when there is
-    none).
+    The value comes from the nested struct, or else from ``protocol_json`` when
+    that text is a JSON object (NULL when there is neither).
     """
     text_schema = prune(PROTOCOL_TEXT, list(fields.values()))
     parsed = F.when(json_is_object("protocol_json"), F.from_json("protocol_json", text_schema))
@@ -85,7 +93,7 @@ def with_protocol_fields(pages: DataFrame, fields: Mapping[str, str]) -> DataFra
         from_text = _walk(F.col("_parsed"), path)
         if path.endswith("enrollmentInfo.count"):
             from_text = integral_count(from_text)
-        cols[alias] = F.when(has_text(), from_text).otherwise(F.col(f"_s{i}"))
+        cols[alias] = F.coalesce(F.col(f"_s{i}"), F.when(has_text(), from_text))
     return staged.withColumns(cols).drop("_parsed", *leaves)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.plans.records import record_versions
+from trialstar.sources.pages import ANY_AGE
 from trialstar.sources.registry import valid_records
 from trialstar.sources.schemas import REGISTRY_PAGES
 from trialstar.sources.tables import VersionedTable
@@ -34,7 +35,7 @@ STATUS_PATH = "statusModule.overallStatus"
 def stream_landed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
     """The landed shards under ``path`` as a stream, read with the declared schema."""
-    reader = spark.readStream.schema(REGISTRY_PAGES)
+    reader = spark.readStream.schema(REGISTRY_PAGES).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
