@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from trialstar.operators.dedup import first_wins, latest_wins
@@ -76,3 +77,38 @@ def test_versioned_table_retry_replaces_its_version(spark):
     assert table.versions() == [1, 2]
     assert sorted(map(tuple, again.collect())) == [("a", 1), ("b", 2)]
     assert sorted(map(tuple, table.read_before(2).collect())) == [("a", 1)]
+
+
+def test_an_upsert_writes_its_changes_only(spark):
+    table = VersionedTable(spark, storage.new_work_dir(spark, "versions"))
+    rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.lit(0).alias("v"))
+    table.write(rows)
+    size = lambda: storage.size_bytes(spark, table.root)
+    whole, few = size(), rows.where("substr(k, 1, 2) = '00'")
+    expected = 0
+    for version in range(1, 5):
+        table.upsert(few.withColumn("v", F.lit(version)), "k")
+        assert len(table.parts()) == version + 1
+        assert size() < whole * (1 + 0.01 * version)
+        changed = table.read().where("v != 0")
+        expected = expected or changed.count()
+        assert changed.where(f"v = {version}").count() == changed.count() == expected > 0
+    assert table.read().count() == 200_000 and table.greatest("v") == 4
+    many = rows.where("substr(k, 1, 1) < '8'").select("k", F.lit(9).alias("v"), F.lit("new").alias("note"))
+    merged = table.upsert(many, "k")
+    assert len(table.parts()) == 1 and merged.count() == 200_000
+    assert merged.where("note is null").agg(F.max("v")).first()[0] == 0
+    assert table.read(2).where("v = 1").count() == expected
+    again = table.upsert(many.withColumn("v", F.lit(8)), "k", version=6)
+    assert again.where("v = 8").count() == many.count() and again.where("v = 9").count() == 0
+
+
+def test_changes_under_several_keys_and_null_keys(spark):
+    table = VersionedTable(spark, storage.new_work_dir(spark, "versions"), compact_share=1e9)
+    frame = lambda *rows: spark.createDataFrame(rows, "a STRING, `b,c` INT, v INT")
+    table.write(frame(("x", 1, 0), ("x", None, 0), (None, 2, 0)))
+    table.upsert(frame(("x", None, 1), ("y", 1, 1)), ["a", "b,c"])
+    table.upsert(frame(("x", None, 2)), ["a", "b,c"])
+    got = table.upsert(frame((None, 3, 3)), "a")
+    assert len(table.parts()) == 4
+    assert {tuple(r) for r in got.collect()} == {("x", 1, 0), ("x", None, 2), ("y", 1, 1), (None, 3, 3)}

@@ -18,7 +18,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.operators.incremental import incremental_filter, latest_delta, mark_of
+from trialstar.operators.incremental import LOAD_TIME, incremental_filter, latest_delta
 from trialstar.plans import marts
 from trialstar.sources import storage
 from trialstar.sources.staging import COMMITTED, committed
@@ -36,10 +36,9 @@ def fact_delta(staging: marts.Staging, link: marts.Link, mark: datetime | None)
 def load_fact(store: MartStore, staging: marts.Staging, link: marts.Link) -> DataFrame:
     """Upsert one link fact from the rows loaded since its mark; unchanged when there are none."""
     table = store.table(link.fact)
-    current = table.read()
-    delta = fact_delta(staging, link, mark_of(current))
-    if current is not None and delta.isEmpty():
-        return current
+    delta = fact_delta(staging, link, table.greatest(LOAD_TIME))
+    if table.parts() and delta.isEmpty():
+        return table.read()
     return table.upsert(delta, link.key)
 
 

@@ -128,10 +128,10 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+def glob_files(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """``(folder name, file name)`` of the files that match ``pattern`` (one listing call)."""
     fs, p = _fs(spark, pattern)
     found = fs.globStatus(p)
     if found is None:
         return []
-    return [st.getPath().getParent().getName() for st in found]
+    return [(st.getPath().getParent().getName(), st.getPath().getName()) for st in found]

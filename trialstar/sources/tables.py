@@ -5,9 +5,9 @@ Parquet has no transactions, so each store makes its writes safe by layout:
 * staging tables are partitioned by ``batch_id`` and written with dynamic
   partition overwrite, so a retried batch replaces exactly its own rows; the
   load log is written last and readers only see batches it marks complete;
-* upserted tables are written as a new version folder and marked complete
-  with a ``_COMMITTED`` file; readers take the newest committed version, so
-  a job that dies mid-write leaves the previous version in place;
+* upserted tables are a full image and the changes since, each a folder marked complete
+  with a ``_COMMITTED`` file; readers merge what is marked, so a job that
+  dies mid-write leaves the previous version in place;
 * the snapshot is partitioned by date key; a date is written with dynamic
   partition overwrite and then marked committed, so a retried date replaces
   its partial files and readers see committed dates only.
@@ -16,12 +16,17 @@ Parquet has no transactions, so each store makes its writes safe by layout:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from itertools import takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialstar.operators.dedup import latest_wins
 from trialstar.operators.incremental import keyed_upsert
 from trialstar.sources import schemas, storage
 from trialstar.sources.staging import COMMITTED, read_batches, read_staging, staging_table_name
@@ -189,58 +194,115 @@ class StagingStore:
         return out
 
 
+@dataclass(frozen=True)
+class Part:
+    """A committed folder of a versioned table; ``key`` holds the key columns of a change, none for a full image."""
+
+    version: int
+    key: tuple[str, ...]
+
+    @property
+    def folder(self) -> str:
+        return f"{'changes' if self.key else 'full'}={self.version:08d}"
+
+
 class VersionedTable:
-    """A table rewritten as numbered version folders; readers take the newest committed one."""
+    """A table kept as a full image and the keyed changes since; readers merge them by key.
 
-    def __init__(self, spark: SparkSession, root: str):
+    An upsert writes its delta only.  Once the changes take more than ``compact_share`` of
+    the image's size, the merged table is written as the next image, so the rows
+    written over time stay in proportion to the rows changed, and readers never merge more than that share.
+    Nothing is deleted: older versions stay readable.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_share: float = 0.25):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_share = compact_share
+
+    def _committed(self) -> list[Part]:
+        found = []
+        for folder, marker in storage.glob_files(self.spark, f"{self.root}/*=*/{COMMIT_MARKER}*"):
+            key = marker[len(COMMIT_MARKER) + 1:]
+            found.append(Part(int(folder.split("=")[1]), tuple(unquote(k) for k in key.split(",")) if key else ()))
+        return found
 
     def versions(self) -> list[int]:
-        """Committed version numbers, from one glob of the commit markers."""
-        names = storage.glob_parents(self.spark, f"{self.root}/v=*/{COMMIT_MARKER}")
-        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+        """Committed version numbers."""
+        return sorted({p.version for p in self._committed()})
 
-    def latest_path(self) -> str | None:
-        vs = self.versions()
-        return f"{self.root}/v={vs[-1]:08d}" if vs else None
+    def parts(self, version: int | None = None) -> list[Part]:
+        """What the given version (or the newest) is made of: an image and the changes after it, in order."""
+        known = [p for p in self._committed() if version is None or p.version <= version]
+        image = max((p.version for p in known if not p.key), default=0)
+        return sorted((p for p in known if p.version > image or p == Part(image, ())), key=lambda p: p.version)
 
-    def read(self) -> DataFrame | None:
-        path = self.latest_path()
-        return None if path is None else self.spark.read.parquet(path)
+    def _read_part(self, part: Part) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{part.folder}")
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table as of ``version`` (or the newest); None when nothing was written until then.
+
+        Only the changes are grouped by key; the image loses their keys in an anti-join.
+        """
+        parts = self.parts(version)
+        if not parts:
+            return None
+        table, changes = self._read_part(parts[0]), parts[1:]
+        if len(changes) == 1:
+            return keyed_upsert(table, self._read_part(changes[0]), changes[0].key)
+        while changes:
+            # Changes under one key are merged among themselves first.
+            same = list(takewhile(lambda p: p.key == changes[0].key, changes))
+            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                          (self._read_part(p).withColumn("_version", F.lit(p.version)) for p in same))
+            newest = latest_wins(rows, same[0].key, ["_version"], [c for c in rows.columns if c != "_version"])
+            table, changes = keyed_upsert(table, newest, same[0].key), changes[len(same):]
+        return table
 
     def read_before(self, version: int) -> DataFrame | None:
-        """The newest committed version older than ``version`` (None when there is none)."""
-        older = [v for v in self.versions() if v < version]
-        return None if not older else self.spark.read.parquet(f"{self.root}/v={older[-1]:08d}")
+        """The table before ``version`` (None when there was none)."""
+        return self.read(version - 1)
 
-    def write(self, df: DataFrame, version: int | None = None) -> str:
-        """Write ``df`` as the next version (or the given one) and mark it committed.
+    def greatest(self, column: str) -> datetime | None:
+        """The greatest value of a column that only grows, such as a load time, without merging."""
+        parts = [self._read_part(p).select(column) for p in self.parts()]
+        return reduce(DataFrame.unionByName, parts).agg(F.max(column)).first()[0] if parts else None
+
+    def _commit(self, df: DataFrame, part: Part) -> None:
+        path = f"{self.root}/{part.folder}"
+        df.write.mode("overwrite").parquet(path)
+        key = "".join(f",{quote(k, safe='')}" for k in part.key)
+        storage.touch(self.spark, f"{path}/{COMMIT_MARKER}{key}")
+
+    def _next(self) -> int:
+        return max(self.versions(), default=0) + 1
+
+    def write(self, df: DataFrame, version: int | None = None) -> None:
+        """Write ``df`` as the whole table, as the next version or the given one.
 
         Writing a given version again (a retried step) replaces that folder.
         """
-        if version is None:
-            vs = self.versions()
-            version = (vs[-1] + 1) if vs else 1
-        path = f"{self.root}/v={version:08d}"
-        df.write.mode("overwrite").parquet(path)
-        storage.touch(self.spark, f"{path}/{COMMIT_MARKER}")
-        return path
+        self._commit(df, Part(version or self._next(), ()))
 
     def upsert(self, delta: DataFrame, key: str | Sequence[str],
                version: int | None = None) -> DataFrame:
         """Merge ``delta`` (one row per key) into the table as a new version and read it back.
 
-        With ``version`` given, the merge starts from the newest version before
-        it, so retrying a step rewrites its own version from the same input.
-
         Delta keys replace stored rows, other rows stay, nothing is deleted;
-        new delta columns are added (NULL in kept rows).  The merge is a
-        left-anti join of the stored rows with the delta keys plus a union:
-        the stored table is read once and never collected.
+        new delta columns are added (NULL in kept rows).  With ``version`` given, a
+        retried step replaces its own changes.
         """
-        base = self.read() if version is None else self.read_before(version)
-        self.write(keyed_upsert(base, delta, key), version)
+        version = version or self._next()
+        before = self.read(version - 1)
+        if before is None or Part(version, ()) in self._committed():
+            self.write(keyed_upsert(before, delta, key), version)
+            return self.read()
+        self._commit(delta, Part(version, (key,) if isinstance(key, str) else tuple(key)))
+        image, *changes = self.parts(version)
+        size = [storage.size_bytes(self.spark, f"{self.root}/{p.folder}") for p in (image, *changes)]
+        if sum(size[1:]) > self.compact_share * size[0]:
+            self.write(self.read(version), version)
         return self.read()
 
 
