@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 from trialstar.jobs import loads
-from trialstar.plans import normalize
+from trialstar.plans import normalize, replay
 from trialstar.sources import schemas, storage
 from trialstar.sources.tables import SnapshotStore, StagingStore
 from trialstar.sources.warehouse import Warehouse
@@ -98,3 +98,25 @@ def test_a_load_stamped_before_committed_loads_is_refused(spark):
     with pytest.raises(ValueError):
         loads.transform_and_load(spark, data_dir("sf0.01"), DAY, 8, early,
                                  out=storage.new_work_dir(spark, "early"))
+
+
+def test_a_stopped_replay_goes_on_and_gives_the_same_warehouse(spark, monkeypatch):
+    root, out = data_dir("sf0.001"), storage.new_work_dir(spark, "replay")
+    monkeypatch.setattr(replay, "DAYS_AT_ONCE", 15)
+    load, loaded = replay.load_days, []
+
+    def stopped(pages, days, store, quarantine):
+        loaded.append(days)
+        if len(loaded) == 3:
+            store.record_all([(replay.batch_of(d), "", RUN_TS, None, "RUNNING", 1) for d in days])
+            raise RuntimeError("stopped midway")
+        load(pages, days, store, quarantine)
+
+    monkeypatch.setattr(replay, "load_days", stopped)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        loads.replay_landed_days(spark, root, out)
+    first = spark_rows(loads.replay_landed_days(spark, root, out))
+    assert loaded[3] == loaded[2] and len({d for days in loaded for d in days}) == sum(map(len, loaded)) - len(loaded[2])
+    assert first == spark_rows(loads.replay_landed_days(spark, root, out)) and first
+    monkeypatch.undo()
+    assert first == spark_rows(loads.replay_landed_days(spark, root))

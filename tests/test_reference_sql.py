@@ -75,6 +75,7 @@ OPTIONAL = {
     "run_quality_checks": loads.run_quality_checks,
     "keyed_upsert": loads.keyed_upsert,
     "append_new_columns": loads.append_new_columns,
+    "replay_landed_days": loads.replay_landed_days,
     "vanished_links": history.vanished_links,
     "run_completeness": records.run_completeness,
     "load_backlog": records.load_backlog,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialstar.jobs.params import NEW_BATCH_ID, RUN_DATE, RUN_TS
 from trialstar.operators import quality as q
 from trialstar.operators.incremental import incremental_filter, latest_delta
-from trialstar.plans import loading, marts, model, variants
+from trialstar.plans import loading, marts, model, replay, variants
 from trialstar.plans.quality import RULES
 from trialstar.sources import storage
 from trialstar.sources.staging import committed
@@ -164,3 +164,13 @@ def merge_name_variants(spark: SparkSession, root: str, out: str | None = None)
     """Write the link facts with one key for all spellings of a name; every entity with its canonical one."""
     s = Warehouse(spark, root).staging
     return variants.merge_name_variants(s, s.entities(), _out(spark, out, "merged-names"))
+
+
+def replay_landed_days(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild staging and marts from the landed records alone, a batch per ingest date; the studies found.
+
+    Give the ``out`` of a stopped replay to go on with it.
+    """
+    folder = _out(spark, out, "replay")
+    return replay.replay(Warehouse(spark, root).registry(), StagingStore(spark, f"{folder}/staging"),
+                         MartStore(spark, f"{folder}/marts"), f"{folder}/rejected_records")

@@ -9,9 +9,10 @@ seen in load order (page, position in page, position in array).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -102,12 +103,11 @@ def _columns(schema: StructType) -> list[str]:
     return schema.fieldNames()
 
 
-def _stamp(df: DataFrame, run_ts: datetime) -> DataFrame:
-    return df.withColumn("etl_created_at", F.lit(run_ts).cast("timestamp"))
-
-
-def _typed(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _staged(rows: DataFrame, run_ts: datetime | Column, schema: StructType, by: Sequence[str]) -> DataFrame:
+    """``rows`` stamped with their load time, as the staging table's columns after ``by``."""
+    stamp = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
+    stamped = rows.withColumn("etl_created_at", stamp.cast("timestamp"))
+    return stamped.select(*by, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 # ---------------------------------------------------------------- record checks
@@ -155,7 +155,7 @@ def decode_summary(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- staging tables
 
-def normalize_studies(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_studies(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One wide row per distinct ``nct_id``: the first valid landed row wins whole."""
     rows = _records(pages, STUDY_FIELDS)
     rows = rows.withColumns(
@@ -166,8 +166,8 @@ def normalize_studies(pages: DataFrame, run_ts: datetime) -> DataFrame:
         }
     )
     values = [c for c in _columns(schemas.STUDIES) if c != "etl_created_at"]
-    first = first_wins(rows, ["nct_id"], LOAD_ORDER, values)
-    return _typed(_stamp(first, run_ts), schemas.STUDIES)
+    first = first_wins(rows, [*by, "nct_id"], LOAD_ORDER, [*by, *values])
+    return _staged(first, run_ts, schemas.STUDIES, by)
 
 
 _ROLE_ELEMENT = StructType(
@@ -208,23 +208,23 @@ def sponsor_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_sponsors(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_sponsors(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per sponsor name; name and class from its first mention."""
-    first = first_wins(sponsor_rows(pages), ["sponsor_key"], ELEMENT_ORDER,
-                       ["sponsor_key", "sponsor_name", "sponsor_class"])
-    return _typed(_stamp(first, run_ts), schemas.SPONSORS)
+    first = first_wins(sponsor_rows(pages), [*by, "sponsor_key"], ELEMENT_ORDER,
+                       [*by, "sponsor_key", "sponsor_name", "sponsor_class"])
+    return _staged(first, run_ts, schemas.SPONSORS, by)
 
 
-def normalize_study_sponsors(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_study_sponsors(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One link per study, sponsor and role (a lead that also collaborates gives two)."""
     links = (
         sponsor_rows(pages)
-        .select("study_key", "sponsor_key", "role")
+        .select(*by, "study_key", "sponsor_key", "role")
         .withColumn("study_sponsor_key", surrogate_key("study_key", "sponsor_key", "role"))
-        .dropDuplicates(["study_sponsor_key"])
+        .dropDuplicates([*by, "study_sponsor_key"])
         .withColumns({"is_lead": F.col("role") == "lead", "is_collaborator": F.col("role") != "lead"})
     )
-    return _typed(_stamp(links, run_ts), schemas.STUDY_SPONSORS)
+    return _staged(links, run_ts, schemas.STUDY_SPONSORS, by)
 
 
 def condition_rows(pages: DataFrame) -> DataFrame:
@@ -242,22 +242,22 @@ def condition_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_conditions(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_conditions(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct condition text."""
-    first = first_wins(condition_rows(pages), ["condition_key"], ELEMENT_ORDER,
-                       ["condition_key", "condition_name"])
-    return _typed(_stamp(first, run_ts), schemas.CONDITIONS)
+    first = first_wins(condition_rows(pages), [*by, "condition_key"], ELEMENT_ORDER,
+                       [*by, "condition_key", "condition_name"])
+    return _staged(first, run_ts, schemas.CONDITIONS, by)
 
 
-def normalize_study_conditions(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_study_conditions(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One link per study and distinct condition text."""
     links = (
         condition_rows(pages)
-        .select("study_key", "condition_key")
+        .select(*by, "study_key", "condition_key")
         .withColumn("study_condition_key", surrogate_key("study_key", "condition_key"))
-        .dropDuplicates(["study_condition_key"])
+        .dropDuplicates([*by, "study_condition_key"])
     )
-    return _typed(_stamp(links, run_ts), schemas.STUDY_CONDITIONS)
+    return _staged(links, run_ts, schemas.STUDY_CONDITIONS, by)
 
 
 def intervention_rows(pages: DataFrame) -> DataFrame:
@@ -277,24 +277,24 @@ def intervention_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_interventions(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_interventions(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per intervention type and name; the first description wins."""
     first = first_wins(
-        intervention_rows(pages), ["intervention_key"], ELEMENT_ORDER,
-        ["intervention_key", "intervention_type", "intervention_name", "intervention_description"],
+        intervention_rows(pages), [*by, "intervention_key"], ELEMENT_ORDER,
+        [*by, "intervention_key", "intervention_type", "intervention_name", "intervention_description"],
     )
-    return _typed(_stamp(first, run_ts), schemas.INTERVENTIONS)
+    return _staged(first, run_ts, schemas.INTERVENTIONS, by)
 
 
-def normalize_study_interventions(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_study_interventions(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One link per study and distinct intervention."""
     links = (
         intervention_rows(pages)
-        .select("study_key", "intervention_key")
+        .select(*by, "study_key", "intervention_key")
         .withColumn("study_intervention_key", surrogate_key("study_key", "intervention_key"))
-        .dropDuplicates(["study_intervention_key"])
+        .dropDuplicates([*by, "study_intervention_key"])
     )
-    return _typed(_stamp(links, run_ts), schemas.STUDY_INTERVENTIONS)
+    return _staged(links, run_ts, schemas.STUDY_INTERVENTIONS, by)
 
 
 def site_rows(pages: DataFrame) -> DataFrame:
@@ -318,24 +318,24 @@ def site_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_sites(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_sites(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per facility, city and country; address and coordinates of the first mention."""
     first = first_wins(
-        site_rows(pages), ["site_key"], ELEMENT_ORDER,
-        ["site_key", "facility_name", "city", "state", "zip", "country", "latitude", "longitude"],
+        site_rows(pages), [*by, "site_key"], ELEMENT_ORDER,
+        [*by, "site_key", "facility_name", "city", "state", "zip", "country", "latitude", "longitude"],
     )
-    return _typed(_stamp(first, run_ts), schemas.SITES)
+    return _staged(first, run_ts, schemas.SITES, by)
 
 
-def normalize_study_sites(pages: DataFrame, run_ts: datetime) -> DataFrame:
+def normalize_study_sites(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
     """One link per study and distinct site."""
     links = (
         site_rows(pages)
-        .select("study_key", "site_key")
+        .select(*by, "study_key", "site_key")
         .withColumn("study_site_key", surrogate_key("study_key", "site_key"))
-        .dropDuplicates(["study_site_key"])
+        .dropDuplicates([*by, "study_site_key"])
     )
-    return _typed(_stamp(links, run_ts), schemas.STUDY_SITES)
+    return _staged(links, run_ts, schemas.STUDY_SITES, by)
 
 
 # Builders of the nine staging tables, entities before links.
@@ -352,6 +352,10 @@ BUILDERS = {
 }
 
 
-def normalize(pages: DataFrame, run_ts: datetime) -> dict[str, DataFrame]:
-    """All nine staging tables from one set of landed rows."""
-    return {name: build(pages, run_ts) for name, build in BUILDERS.items()}
+def normalize(pages: DataFrame, run_ts: datetime | Column, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """All nine staging tables from one set of landed rows.
+
+    With ``by``, page columns such as ``ingest_date``, every group of rows that share
+    them is normalized as if it were alone, and its staging rows carry them first.
+    """
+    return {name: build(pages, run_ts, by) for name, build in BUILDERS.items()}

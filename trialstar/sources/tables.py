@@ -40,7 +40,8 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
+def overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing the partitions that it has rows of."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
@@ -82,7 +83,7 @@ class StagingStore:
         if rows is None:
             return
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        _overwrite_partitions(typed, "batch_id", path)
+        overwrite_partitions(typed, "batch_id", path)
 
     def write_batch(self, tables: Mapping[str, DataFrame | None], batch_id: int) -> None:
         """Write one batch of all nine tables, entities before links.
@@ -117,10 +118,11 @@ class StagingStore:
     def record(self, batch_id: int, source_folder: str, started_at: datetime,
                finished_at: datetime | None, status: str, attempts: int = 1) -> None:
         """Write (or replace) the load-log row of one batch."""
-        row = self.spark.createDataFrame(
-            [(batch_id, source_folder, started_at, finished_at, status, attempts)],
-            schemas.LOAD_BATCHES)
-        _overwrite_partitions(row, "batch_id", self.log_path)
+        self.record_all([(batch_id, source_folder, started_at, finished_at, status, attempts)])
+
+    def record_all(self, rows: Sequence[tuple]) -> None:
+        """Write (or replace) the load-log rows of several batches."""
+        overwrite_partitions(self.spark.createDataFrame(rows, schemas.LOAD_BATCHES), "batch_id", self.log_path)
 
     def batches(self) -> DataFrame:
         cols = schemas.LOAD_BATCHES.fieldNames()
@@ -332,7 +334,7 @@ class SnapshotStore:
 
     def write_date(self, rows: DataFrame, date_key: int) -> None:
         """Write one date's rows (replacing a partial earlier attempt) and commit the date."""
-        _overwrite_partitions(rows.where(F.col("snapshot_date_key") == date_key),
+        overwrite_partitions(rows.where(F.col("snapshot_date_key") == date_key),
                               "snapshot_date_key", self.root)
         storage.touch(self.spark, f"{self._marks}/{date_key}")
 
