@@ -87,6 +87,23 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert by_id[2].text == "One two three four. " * 5
 
 
+def test_every_repeated_line_goes(spark):
+    """Lines are split and compared here without the operator's own units."""
+    rng = random.Random(6)
+    line = lambda: " ".join(text(rng, 9).split()[:rng.randrange(20, 45)])
+    shared = [line() for _ in range(300)]
+    docs = [(i, "\n".join([line(), shared[i % 300], sentence(rng, 6), line()])) for i in range(600)]
+    got = {r.doc_id: r.text for r in passages.without_repeated_passages(
+        spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, removed int")).collect()}
+    seen = set()
+    for i, content in docs:
+        again = [x for x in content.split("\n") if x in seen]
+        assert len(again) == (i >= 300)
+        assert not [x for x in again if x in got[i]]
+        assert all(x in got[i] for x in content.split("\n") if x not in seen)
+        seen.update(x for x in content.split("\n") if len(x.split()) >= 20)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert passages.without_repeated_passages(docs).collect() == []

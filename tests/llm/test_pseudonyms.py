@@ -42,6 +42,16 @@ def test_invalid_values_stay(text):
     assert NAMES.replace(text) == (text, [])
 
 
+@pytest.mark.parametrize(("day", "formats"), [
+    ("2001-12-25", ["25/12/2001", "12/25/2001", "25.12.2001"]),
+    ("1999-03-04", ["3/4/1999", "03/04/1999", "4.3.1999"]),
+])
+def test_a_day_has_one_pseudonym_in_every_format(day, formats):
+    year, month, number = NAMES.replace(day)[0].split("-")
+    for text in formats:
+        assert sorted(map(int, re.findall(r"\d+", NAMES.replace(text)[0]))) == sorted(map(int, (year, month, number)))
+
+
 def test_permutation_and_check_digits():
     for size in (1, 2, 10, 257):
         assert sorted(NAMES.permute(i, size, "x") for i in range(size)) == list(range(size))

@@ -32,7 +32,7 @@ from trialstar.llm.tables import slices, stored
 #: Rows for each data cell, queries for each query group, and the most pivots that are used.
 CELL_ROWS, GROUP_QUERIES, MOST_PIVOTS = 2_048, 1_024, 256
 #: Data rows that a group compares at once.
-SLICE_ROWS = 4_096
+SLICE_ROWS = 32_768
 _LAST = np.iinfo("i8").max
 
 

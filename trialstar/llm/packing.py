@@ -279,7 +279,9 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
 
     Lengths must lie between 1 and ``capacity``.  The pieces of a sequence
     follow each other without gaps from offset 0; only its end may stay empty.
+    Columns of these names are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     share = F.pmod("_row", F.lit(SHARES)).alias("_share")
     length = F.col(length_col).cast("long").alias("_length")

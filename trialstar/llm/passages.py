@@ -1,12 +1,12 @@
 """Remove passages that earlier documents already hold, by hashing units of text.
 
-Texts are cut where lines end.  Passages are often pasted into the middle of a
-line, so whole lines alone would miss them: lines are cut further, after words
-that a hash of their surroundings picks.  The same words are therefore cut at the
-same places wherever they stand.
+Every line of ``LEAST_WORDS`` words or more is a unit.  Passages are also pasted into the
+middle of a line or over several short ones, so there are further units: lines are cut
+after words that a hash of their surroundings in the line picks, and a unit begins at every cut
+and runs on, over as many cuts as it takes, until it has ``LEAST_WORDS`` words.  The
+same line is therefore cut at the same places wherever it stands.
 
-A unit begins at every cut and runs on, over as many cuts as it takes, until it has
-``LEAST_WORDS`` words.  Units are normalised, and their digests are grouped over the
+Units are normalised, and their digests are grouped over the
 whole corpus.  The document with the smallest id keeps a unit; everywhere else it is
 removed, and what is left keeps its offsets in the original text.
 """
@@ -32,40 +32,49 @@ LEAST_WORDS = 20
 NEIGHBOURS = 4
 #: Longer parts are cut evenly; a word repeated over and over makes such.
 LONG_PART = 40
+#: Of a unit's digest; two different units among 10**12 share one with a chance of some millionths.
+DIGEST_BYTES = 12
 _WORD = re.compile(r"\S+\s*")
 
 
-def cuts(words: list[str]) -> list[int]:
-    """Numbers of the words that a part begins with, and the count of words at the end.
+def line_ends(words: list[str]) -> list[int]:
+    """0 and the number of words up to each line's end; ``words`` come with the white space that follows them."""
+    return sorted({0, len(words), *(i for i, w in enumerate(words, 1) if "\n" in w)})
 
-    ``words`` come with the white space that follows them.
-    """
-    found = {0, len(words), *(i for i, w in enumerate(words, 1) if "\n" in w)}
+
+def cuts(words: list[str], lines: list[int]) -> list[int]:
+    """Numbers of the words that a part begins with, and the count of words at the end."""
+    found = set(lines)
     if len(words) > 2 * NEIGHBOURS:
         hashes = np.array([crc32(w.rstrip().lower().encode()) for w in words])
         around = np.lib.stride_tricks.sliding_window_view(hashes, 2 * NEIGHBOURS + 1)
-        found.update((np.flatnonzero(around.argmin(1) == NEIGHBOURS) + NEIGHBOURS + 1).tolist())
+        at = np.flatnonzero(around.argmin(1) == NEIGHBOURS)
+        # Words of other lines have no say in where a line is cut.
+        line = np.searchsorted(lines, np.arange(len(words)), "right")
+        found.update((at[line[at] == line[at + 2 * NEIGHBOURS]] + NEIGHBOURS + 1).tolist())
     even = [i for a, b in pairwise(sorted(found)) if b - a > LONG_PART for i in range(a, b, LEAST_WORDS)]
     return sorted(found.union(even))
 
 
 def units(text: str | None, least_words: int) -> Iterator[tuple[bytes, int, int]]:
-    """Digest, start and end of the unit that begins at each cut and has enough words.
+    """Digest, start and end of every line and of the unit that begins at each cut, if they have enough words.
 
     One more unit ends with the text, so that the last words belong to some unit too.
     """
     words = _WORD.findall(text or "")
     if len(words) < least_words:
         return
-    at = np.array(cuts(words))
+    lines = line_ends(words)
+    at = np.array(cuts(words, lines))
     stop = np.searchsorted(at, at + least_words)
     spans = [(int(at[i]), int(at[j])) for i, j in enumerate(stop) if j < len(at)]
     if spans[-1][1] < len(words):
         spans.append((spans[-1][0], len(words)))
+    spans = sorted({*spans, *((a, b) for a, b in pairwise(lines) if b - a >= least_words)})
     plain = [w.rstrip().lower() for w in words]
     ends = np.cumsum([len(text) - sum(map(len, words)), *map(len, words)]).tolist()
     for first, last in spans:
-        yield xxh3_128_digest(" ".join(plain[first:last])), ends[first] if first else 0, ends[last]
+        yield xxh3_128_digest(" ".join(plain[first:last]))[:DIGEST_BYTES], ends[first] if first else 0, ends[last]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -88,9 +97,11 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, i
     document whose whole text is repeated is left with an empty text.  Rows that share
     an id count as one document, null ids come last and count as one too.  Null
     texts stay null, and texts of fewer than ``least_words`` words stay as they are.
+    A column of ``docs`` that is called ``removed_col`` is replaced.
     """
+    docs = docs.drop(removed_col)
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"),
-                       F.xxhash64(text_col).alias("text_hash"))
+                       F.hash(text_col).alias("text_hash"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -119,8 +130,8 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, i
     spans = (elsewhere.unionByName(found.where("again").select("id", "text_hash", span))
              .groupBy("id", "text_hash").agg(F.collect_set("span").alias("_spans"))
              .withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"}))
-    same = docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_text_hash"])
-    joined = docs.join(spans, same, "left").select(*(docs[c] for c in docs.columns), "_spans")
+    same = docs[id_col].eqNullSafe(spans["_id"]) & (F.hash(docs[text_col]) == spans["_text_hash"])
+    joined = docs.join(spans, same, "left").select(*(docs[c] for c in docs.columns), spans["_spans"])
     return _take_out(joined, docs, text_col, removed_col)
 
 

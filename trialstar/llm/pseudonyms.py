@@ -136,7 +136,11 @@ class Pseudonyms:
         digits = re.sub(r"\D", "", text[len(code):])
         return code + refill(text[len(code):], self.characters(digits, "phone"))
 
-    def _day(self, year: int, month: int, day: int, late: bool = False) -> date | None:
+    def _day(self, year: int, month: int, day: int) -> date | None:
+        """The day's pseudonym, the same in every format.
+
+        A day after the 12th, which no format takes for a month, gets another such day.
+        """
         try:
             value = date(year, month, day).toordinal() - FIRST_DAY
         except ValueError:
@@ -144,8 +148,8 @@ class Pseudonyms:
         size = LAST_DAY - FIRST_DAY + 1
         if not 0 <= value < size:
             return None
-        allowed = (lambda v: date.fromordinal(v + FIRST_DAY).day > 12) if late else lambda _: True
-        return date.fromordinal(self.permute(value, size, "late day" if late else "day", allowed) + FIRST_DAY)
+        alike = lambda v: (date.fromordinal(v + FIRST_DAY).day > 12) == (day > 12)
+        return date.fromordinal(self.permute(value, size, "day", alike) + FIRST_DAY)
 
     def iso_date(self, text: str) -> str | None:
         found = self._day(*map(int, text.split("-")))
@@ -157,7 +161,7 @@ class Pseudonyms:
         parts = text.split(mark)
         first, second, year = map(int, parts)
         day_first = mark == "." or first > 12
-        found = self._day(year, *((second, first) if day_first else (first, second)), late=mark == "/" and day_first)
+        found = self._day(year, *((second, first) if day_first else (first, second)))
         if found is None:
             return None
         width = min(len(parts[0]), len(parts[1]))
@@ -186,8 +190,10 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", found_col:
     Covers e-mail and IPv4 addresses, telephone, card, bank account and social security
     numbers, and dates.  Numbers that fail their check digits or ranges stay as
     they are, and so do null and empty texts.  ``found_col`` adds a list of what was
-    replaced: ``kind`` and the character offsets ``start`` and ``end`` in the given text.
+    replaced: ``kind`` and the character offsets ``start`` and ``end`` in the given text;
+    a column of that name is replaced.
     """
+    docs = docs.drop(found_col) if found_col else docs
     at = docs.columns.index(text_col)
     rows = docs.withColumn(text_col, F.col(text_col).cast("string"))
     extra = f"`{found_col}` array<struct<kind:string,start:long,end:long>>" if found_col else ""

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialstar.llm.tables import slices, with_columns
+from trialstar.llm.tables import hash_sample, slices, with_columns
 
 #: Most labelled documents that the model is fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 40_000
@@ -154,11 +154,11 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
         text_col: str = "text", most_rows: int = TRAINING_ROWS) -> AdditiveModel:
     """A model of ``label_col`` (0 or 1), fitted on at most ``most_rows`` labelled documents.
 
-    Labels are taken in the order of a hash of their id; null labels are left
+    Labels are taken in the order of a hash; null labels are left
     out.  Without labels of both kinds every document gets the same score.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"))
-    known = known.orderBy(F.xxhash64(id_col), id_col, "label").limit(most_rows)
+    known = hash_sample(known, [id_col, "label"], most_rows, known.count())
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(known), id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,10 +93,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(Warehouse(spark, root).table("documents"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` packed for training; the vocabulary is found by the variable TOKENIZER_DIR."""
+def pack_documents(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """``docs`` packed for training; the vocabulary is found by the variable TOKENIZER_DIR.
+
+    ``with_ids`` adds each piece's token ids.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, path, capacity=4096, end_id=1), capacity=4096)
+    return packing.pack(packing.token_pieces(docs, path, capacity=4096, end_id=1, with_ids=with_ids), capacity=4096)
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

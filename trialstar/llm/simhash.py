@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trialstar.llm.tables import slices, stored
+from trialstar.llm.tables import hash_sample, slices, stored
 from trialstar.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -42,6 +42,8 @@ HASH_SEED = 42
 SHARD_POINTS, LARGE_SHARD_POINTS, SHARDS = 1_000, 100_000, 4_096
 #: Sampled points for each shard when the tree is grown.
 SAMPLE_PER_SHARD = 32
+#: A fingerprint is hot if more than one in so many documents has it.
+HOT_SHARE = 1_000
 #: Points that are compared directly.
 DIRECT_POINTS = 512
 
@@ -191,7 +193,7 @@ def close_links(points: DataFrame, max_bits: int) -> DataFrame:
     """
     total = points.count()
     shards = max(1, min(total // SHARD_POINTS, max(SHARDS, total // LARGE_SHARD_POINTS)))
-    sample = points.orderBy(F.xxhash64("point"), "point").limit(shards * SAMPLE_PER_SHARD).toPandas()
+    sample = hash_sample(points, ["point"], shards * SAMPLE_PER_SHARD, total).toPandas()
     nodes = grow_tree(sample["point"].to_numpy("i8").view("u8"), shards, max_bits)
     tree = points.sparkSession.sparkContext.broadcast(nodes)
 
@@ -220,15 +222,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     Other columns of ``docs`` are ignored.
     """
     rows = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    points = stored(rows.groupBy("point").agg(F.min("id").alias("first_id")), "points")
+    points = stored(rows.groupBy("point").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "points")
     links = stored(close_links(points.select("point"), max_bits), "links")
     ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
     groups = connected_components(ends, links).withColumnRenamed("id", "point")
     linked = groups.join(points, "point")
     least = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
     named = points.join(linked.join(least, "component").select("point", "group_id"), "point", "left")
-    named = named.select("point", F.coalesce("group_id", "first_id").alias("component_id"))
-    return rows.join(named, "point").select(
+    named = stored(named.select("point", F.coalesce("group_id", "first_id").alias("component_id"), "n"), "groups")
+    # Fingerprints of very many documents, no more than HOT_SHARE of them, are looked up where the documents are.
+    total = points.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hot = F.broadcast(named.where(F.col("n") * HOT_SHARE > total))
+    rest = rows.join(hot, "point", "left_anti").join(named, "point")
+    return rows.join(hot, "point").unionByName(rest).select(
         F.col("id").alias(id_col), "text_hash",
         F.lower(F.lpad(F.hex("point"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialstar.sources import storage
@@ -26,6 +27,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, keys: list[str], most: int, total: int) -> DataFrame:
+    """At most ``most`` of the ``total`` rows, those whose keys have the smallest hashes.
+
+    Rows that cannot be among them are left out first, so that what one task
+    sorts does not grow with the number of partitions.
+    """
+    order = F.xxhash64(*keys)
+    if total > 2 * most:
+        df = df.where(order < int(-2**63 + 2**64 * 1.5 * most / total))
+    return df.orderBy(order, *keys).limit(most)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXT_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``."""
     for batch in batches:
