@@ -3,6 +3,10 @@
 Every stage is a function of ``(spark, docs, sf_dir)``: the documents that the
 stage before it kept, and the folder with the tables that it may need besides.
 All stages but the last return documents with unchanged columns.
+
+Null and empty texts pass every stage but the first, which judges them by its
+model, and the second, which keeps one of them; the last one packs a null text as an empty one.  Wholly
+repeated rows are near-duplicates of each other.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -39,8 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its place in sequences of 4096 tokens."""
-    return pack_documents(docs)
+    """Turn the documents into token ids and give them their places in sequences of 4096 tokens."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
