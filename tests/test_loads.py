@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +120,11 @@ def test_a_stopped_replay_goes_on_and_gives_the_same_warehouse(spark, monkeypatc
     assert first == spark_rows(loads.replay_landed_days(spark, root, out)) and first
     monkeypatch.undo()
     assert first == spark_rows(loads.replay_landed_days(spark, root))
+
+
+def test_a_second_repair_finds_only_what_could_not_be_restored(spark):
+    root, out = data_dir("sf0.01"), storage.new_work_dir(spark, "repair")
+    first = loads.restore_missing_parents(spark, root, 11, RUN_TS, out).collect()
+    again = loads.restore_missing_parents(spark, root, 12, RUN_TS + timedelta(days=1), out).collect()
+    lost = {(r.entity, r.entity_key) for r in first if not r.is_restored}
+    assert len(first) > len(lost) and {(r.entity, r.entity_key) for r in again} == lost

@@ -76,6 +76,7 @@ OPTIONAL = {
     "keyed_upsert": loads.keyed_upsert,
     "append_new_columns": loads.append_new_columns,
     "replay_landed_days": loads.replay_landed_days,
+    "restore_missing_parents": loads.restore_missing_parents,
     "vanished_links": history.vanished_links,
     "run_completeness": records.run_completeness,
     "load_backlog": records.load_backlog,

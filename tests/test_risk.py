@@ -66,3 +66,9 @@ def test_every_active_study_is_scored_once(spark):
         sorted(r[0] for r in active.collect())
     probs = [r[0] for r in out.select("termination_risk").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_no_finished_study_gives_no_risk(spark):
+    features = _features(spark, 200).where("overall_status = 'RECRUITING'")
+    got = risk.score_active(risk.fit(features), features).collect()
+    assert got and all(r.termination_risk is None and r.reasons is None for r in got)

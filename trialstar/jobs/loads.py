@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialstar.jobs.params import NEW_BATCH_ID, RUN_DATE, RUN_TS
 from trialstar.operators import quality as q
 from trialstar.operators.incremental import incremental_filter, latest_delta
-from trialstar.plans import loading, marts, model, replay, variants
+from trialstar.plans import loading, marts, model, repair, replay, variants
 from trialstar.plans.quality import RULES
 from trialstar.sources import storage
 from trialstar.sources.staging import committed
@@ -174,3 +174,11 @@ def replay_landed_days(spark: SparkSession, root: str, out: str | None = None) -
     folder = _out(spark, out, "replay")
     return replay.replay(Warehouse(spark, root).registry(), StagingStore(spark, f"{folder}/staging"),
                          MartStore(spark, f"{folder}/marts"), f"{folder}/rejected_records")
+
+
+def restore_missing_parents(spark: SparkSession, root: str, batch_id: int = NEW_BATCH_ID, run_ts: datetime = RUN_TS,
+                            out: str | None = None) -> DataFrame:
+    """Add a staging batch with the parents that links lack and the landed records hold; all that were missing."""
+    wh = Warehouse(spark, root)
+    store = StagingStore(spark, _out(spark, out, "repair"), base=wh)
+    return repair.restore_missing_parents(wh.registry(), store, batch_id, run_ts)

@@ -130,11 +130,16 @@ class RiskModel:
                                  vector_to_array("probability")[1].cast("double"))
 
 
-def fit(features: DataFrame, reg_param: float = 0.01) -> RiskModel:
-    """Fit on the training side of the finished studies and measure AUC on the held-out side."""
+def fit(features: DataFrame, reg_param: float = 0.01) -> RiskModel | None:
+    """Fit on the training side of the finished studies and measure AUC on the held-out side.
+
+    None when there is no finished study to learn from.
+    """
     data = labelled(features)
     train = data.where(~held_out())
     test = data.where(held_out())
+    if train.isEmpty():
+        return None
     model = _pipeline(reg_param).fit(train)
     n_train, n_test = train.count(), test.count()
     auc = None
@@ -156,9 +161,19 @@ def _reasons(scored: DataFrame, weights: dict[str, float]) -> F.Column:
     return F.slice(F.sort_array(raising, asc=False), 1, REASONS)
 
 
-def score_active(risk: RiskModel, features: DataFrame) -> DataFrame:
-    """Active studies with their termination risk, its main reasons and the held-out AUC."""
-    scored = risk.score(features.where(is_active("overall_status")))
+def score_active(risk: RiskModel | None, features: DataFrame) -> DataFrame:
+    """Active studies with their termination risk, its main reasons and the held-out AUC.
+
+    Without a model, risk, reasons and AUC are NULL.
+    """
+    active = features.where(is_active("overall_status"))
+    if risk is None:
+        return active.select(
+            "study_key", "nct_id", "overall_status", "lead_sponsor_class", "study_type",
+            F.lit(None).cast("double").alias("termination_risk"),
+            F.lit(None).cast("array<struct<effect:double,feature:string>>").alias("reasons"),
+            F.lit(None).cast("double").alias("model_holdout_auc"))
+    scored = risk.score(active)
     return scored.select(
         "study_key", "nct_id", "overall_status", "lead_sponsor_class", "study_type",
         "termination_risk", _reasons(scored, risk.weights(scored)).alias("reasons"),
