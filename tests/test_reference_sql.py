@@ -83,6 +83,10 @@ OPTIONAL = {
     "eligibility_criteria_items": analytics.eligibility_criteria_items,
     "study_documents": analytics.study_documents,
     "competing_studies": analytics.competing_studies,
+    "recommend_sites": analytics.recommend_sites,
+    "underserved_places": analytics.underserved_places,
+    "protocol_amendments": records.protocol_amendments,
+    "profile_landed_fields": records.profile_landed_fields,
     "merge_name_variants": loads.merge_name_variants,
 }
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialstar.plans import analytics, documents, links, marts
+from trialstar.plans import access, analytics, documents, links, marts, recommendations
 from trialstar.plans.calendar import dim_date as build_dim_date
 from trialstar.plans.networks import sponsor_components
 from trialstar.sources import storage
@@ -162,3 +162,22 @@ def study_documents(spark: SparkSession, root: str, out: str | None = None) -> D
 def eligibility_criteria_items(spark: SparkSession, root: str) -> DataFrame:
     """Every study's inclusion and exclusion criteria, one row each."""
     return documents.criteria_items(_s(spark, root).studies(["eligibility_criteria"]))
+
+
+def recommend_sites(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Further sites for each active study: those with the most experience in its conditions."""
+    s = _s(spark, root)
+    storage.ensure_checkpoint_root(spark)
+    conditions, site_links = s.fact("condition"), s.fact("site")
+    sites = marts.dim_sites(s.tables["sites"], s.batches)
+    experience = recommendations.site_experience(sites, site_links, conditions).checkpoint()
+    return recommendations.recommend_sites(s.study_flags().where("is_active"), conditions, site_links, experience, k)
+
+
+def underserved_places(spark: SparkSession, root: str) -> DataFrame:
+    """How far it is from every place where a condition was studied to its nearest active study."""
+    s = _s(spark, root)
+    storage.ensure_checkpoint_root(spark)
+    return access.underserved_places(access.studied_places(
+        marts.site_coordinates(s.tables["sites"], s.batches), s.fact("site"), s.fact("condition"),
+        s.study_flags()).checkpoint())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialstar.jobs.params import RUN_TS
-from trialstar.plans import normalize, records
+from trialstar.plans import amendments, normalize, profile, records
 from trialstar.sources import registry, storage
 from trialstar.sources.conform import conform_frame, misfit_fields
 from trialstar.sources.schemas import REGISTRY_PAGES
@@ -125,6 +125,16 @@ def load_backlog(spark: SparkSession, root: str) -> DataFrame:
     return records.load_backlog(latest_study_versions(spark, root), studies)
 
 
+def protocol_amendments(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and links that each registry version of a study changed."""
+    return amendments.protocol_amendments(_pages(spark, root))
+
+
+def profile_landed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """How many landed records fill each field, per ingest date."""
+    return profile.profile_fields(_pages(spark, root))
+
+
 def repeated_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.repeated_pages(_pages(spark, root))
 
