@@ -181,3 +181,13 @@ def underserved_places(spark: SparkSession, root: str) -> DataFrame:
     return access.underserved_places(access.studied_places(
         marts.site_coordinates(s.tables["sites"], s.batches), s.fact("site"), s.fact("condition"),
         s.study_flags()).checkpoint())
+
+
+def comparable_studies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Precedents of each active study: completed ones on a shared condition with the most similar description."""
+    from trialstar.plans import precedents
+
+    s = _s(spark, root)
+    storage.ensure_checkpoint_root(spark)
+    studies = s.studies(["overall_status", *precedents.TEXT_COLUMNS]).checkpoint()
+    return precedents.comparable_studies(studies, s.fact("condition"), precedents.term_vectors(studies), k)
