@@ -39,6 +39,27 @@ def test_recommended_sites_are_the_best_of_all_sites(spark):
     assert found.count() == len(expected)
 
 
+def test_common_conditions_hand_on_only_their_best_sites(spark):
+    experience = [(f"c{c}", f"p{p:03}", 1 + (p * 7 + c) % 5) for c in range(4) for p in range(300)]
+    sets = {f"s{i}": [f"c{c}" for c in range(4) if (i >> c) & 1] for i in range(1, 16)}
+    asked = spark.createDataFrame([(c, 6, s) for s, c in sets.items()], "conditions array<string>, wanted long, first_study string")
+    known = spark.createDataFrame(experience, "condition_key string, site_key string, experience long")
+    here = recommendations._best_here(known.toArrow(), asked.toArrow())
+    assert here.num_rows == 6 * len(sets)
+
+    expected = set()
+    for conditions in sets.values():
+        total = Counter()
+        for condition, site, n in experience:
+            total[site] += n * (condition in conditions)
+        best = sorted(total.items(), key=lambda t: (-t[1], t[0]))[:6]
+        expected |= {(tuple(conditions), site, n, place) for place, (site, n) in enumerate(best, 1)}
+    for block_rows, block_sets in ((10_000, 10_000), (250, 4)):
+        found = recommendations._best_sites(asked, known, block_rows, block_sets).collect()
+        assert {(tuple(r.conditions), r.site_key, r.experience, r.place) for r in found} == expected
+        assert len(found) == len(expected)
+
+
 def test_the_nearest_serving_place_is_found_across_the_date_line_and_the_poles(spark):
     rng = random.Random(7)
     corners = [(90.0, 180.0), (-90.0, -180.0), (89.9, -179.9), (0.0, 180.0), (0.0, -180.0), (0.0, 0.0)]
