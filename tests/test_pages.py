@@ -7,6 +7,8 @@ import os
 import time
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from trialstar.sources import pages, storage
@@ -123,3 +125,14 @@ def test_a_run_stopped_before_its_record_lands_no_page_twice(spark, monkeypatch)
     monkeypatch.undo()
     pages.ingest_pages(spark, root, out, checkpoint)
     assert pages.read_landed(spark, out).count() == len(EXPECTED)
+
+
+def test_the_record_of_taken_pages_leaves_the_pages_in_their_tasks(spark):
+    task = F.udf(lambda _: str(TaskContext.get().taskAttemptId()), "string")
+    files = spark.range(0, 8, 1, 4).select(
+        F.lit("2025-10-01").cast("date").alias("_ingest_date"), task("id").alias("_run_id"), F.col("id").cast("int").alias("_page_no"))
+    path = f"{storage.new_work_dir(spark, 'taken')}/load=a"
+    pages._write_taken(files, path)
+    taken = spark.read.parquet(path)
+    assert taken.count() == 8
+    assert taken.select("run_id").distinct().count() == 4

@@ -136,6 +136,14 @@ def taken_pages(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def _write_taken(files: DataFrame, path: str) -> None:
+    """Write the names of a load's pages as one small file.
+
+    Only the names travel to the task that writes it; the pages stay in the tasks that hold them.
+    """
+    files.select(*[F.col(f"_{name}").alias(name) for name in PAGE]).repartition(1).write.mode("overwrite").parquet(path)
+
+
 def ingest_pages(spark: SparkSession, root: str, out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
     """Land the pages not taken yet, then stop.
@@ -157,8 +165,7 @@ def ingest_pages(spark: SparkSession, root: str, out: str, checkpoint: str,
         new = paged.join(known, same, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_landed(landed_rows(new), out, load)
-            (new.select(*[F.col(f"_{name}").alias(name) for name in PAGE]).coalesce(1)
-             .write.mode("overwrite").parquet(f"{out}/{TAKEN}/load={load}"))
+            _write_taken(new, f"{out}/{TAKEN}/load={load}")
         finally:
             new.unpersist()
 
