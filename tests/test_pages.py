@@ -136,3 +136,8 @@ def test_the_record_of_taken_pages_leaves_the_pages_in_their_tasks(spark):
     taken = spark.read.parquet(path)
     assert taken.count() == 8
     assert taken.select("run_id").distinct().count() == 4
+
+
+def test_a_section_is_turned_into_text_once(spark, capsys):
+    pages.landed_rows(pages.read_page_files(spark, _pages(spark))).explain()
+    assert capsys.readouterr().out.count("StructsToJsonEvaluator") == 1

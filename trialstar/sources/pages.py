@@ -79,14 +79,16 @@ def _page() -> list[Column]:
 
 def landed_rows(files: DataFrame) -> DataFrame:
     """One landed row per study element of each page file, in the shard schema."""
+    # Sections become text before they are dealt into rows, so each is turned into text once.
+    sections = F.transform("studies", lambda study: F.struct(
+        study["protocolSection"].alias("section"), F.to_json(study["protocolSection"]).alias("text")))
     elements = files.select(
         *_page(),
         F.col("_file_time").alias("fetched_at"),
         F.col("nextPageToken").alias("next_page_token"),
-        F.posexplode("studies").alias("pos", "element"),
+        F.posexplode(sections).alias("pos", "element"),
     )
-    section = F.col("element.protocolSection")
-    text = F.to_json(section)
+    section, text = F.col("element.section"), F.col("element.text")
     is_text = F.coalesce(text.startswith('"'), F.lit(False))
     return elements.select(
         "ingest_date", "run_id", "page_no", F.col("pos").cast("int").alias("pos"), "fetched_at",
